@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_rows, rows_of
-from reelhouse.plans import ranking_jobs, report_jobs, staging_jobs
+from reelhouse.plans import batch, ranking_jobs, report_jobs, staging_jobs, table_jobs
 
 CASES = [
     (staging_jobs.cast_movies, staging_jobs.CAST_MOVIES_SQL),
@@ -72,3 +72,46 @@ def test_ordered_job_matches_sql(spark, tables_dir, job, sql):
     # movieId may come in either order, so the rows are compared as a multiset.
     assert [(r[5], r[0]) for r in actual] == [(r[5], r[0]) for r in expected]
     assert_same_rows(actual, expected)
+
+
+TABLE_CASES = [
+    (table_jobs.lookup_ratings_by_key, table_jobs.LOOKUP_RATINGS_BY_KEY_SQL),
+    (table_jobs.change_set_impact, table_jobs.CHANGE_SET_IMPACT_SQL),
+    (table_jobs.movie_ratings_lookup, table_jobs.MOVIE_RATINGS_LOOKUP_SQL),
+    (table_jobs.filter_by_movie, table_jobs.FILTER_BY_MOVIE_SQL),
+    (table_jobs.filter_ratings_on_date, table_jobs.FILTER_RATINGS_ON_DATE_SQL),
+    (table_jobs.export_genres_parquet, table_jobs.EXPORT_GENRES_PARQUET_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TABLE_CASES, ids=[c[0].__name__ for c in TABLE_CASES])
+def test_table_job_matches_sql(spark, tables_dir, job, sql):
+    assert_same_rows(rows_of(job(spark, tables_dir)), duck_rows(tables_dir, sql))
+
+
+MERGE_CASES = [
+    (table_jobs.upsert_ratings, table_jobs.UPSERT_RATINGS_SQL),
+    (table_jobs.upsert_before_after, table_jobs.UPSERT_BEFORE_AFTER_SQL),
+    (batch.full_batch_run, table_jobs.UPSERT_RATINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MERGE_CASES, ids=[c[0].__name__ for c in MERGE_CASES])
+def test_merge_job_matches_sql(spark, sf001, job, sql):
+    # The smallest scale holds no conflicting changes; the odd copy does and is
+    # covered by the upsert tests, where the merge must fail.
+    assert_same_rows(rows_of(job(spark, sf001)), duck_rows(sf001, sql))
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(table_jobs.export_ranking_csv, table_jobs.EXPORT_RANKING_CSV_SQL),
+     (table_jobs.export_top_movies_csv, table_jobs.EXPORT_TOP_MOVIES_CSV_SQL),
+     (table_jobs.ranking_after_upsert, table_jobs.RANKING_AFTER_UPSERT_SQL)],
+    ids=["export_ranking_csv", "export_top_movies_csv", "ranking_after_upsert"],
+)
+def test_ordered_export_matches_sql(spark, sf001, job, sql):
+    actual = rows_of(job(spark, sf001))
+    expected = duck_rows(sf001, sql)
+    assert [(r[5], r[0]) for r in actual] == [(r[5], r[0]) for r in expected]
+    assert_same_rows(actual, expected)
