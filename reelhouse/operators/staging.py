@@ -23,11 +23,12 @@ from reelhouse.functions.casting import (
 from reelhouse.functions.years import release_year
 
 
-def cast_movies(raw: DataFrame, year_rule: str = "parentheses") -> DataFrame:
+def cast_movies(raw: DataFrame, year_rule: str = "parentheses", keep: Sequence[str] = ()) -> DataFrame:
     """Raw movie text to ``movieId INT, title, genres, yearOfRelease INT``.
 
     ``year_rule="first_digits"`` reproduces the coded rule (first digits of the
-    title) instead of the documented trailing ``(yyyy)``.
+    title) instead of the documented trailing ``(yyyy)``.  Columns named in
+    ``keep`` pass through after the typed ones.
     """
     title = empty_as_null("title")
     return raw.select(
@@ -35,26 +36,29 @@ def cast_movies(raw: DataFrame, year_rule: str = "parentheses") -> DataFrame:
         title.alias("title"),
         empty_as_null("genres").alias("genres"),
         release_year(title, year_rule).alias("yearOfRelease"),
+        *keep,
     )
 
 
-def cast_ratings(raw: DataFrame) -> DataFrame:
+def cast_ratings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw rating text to ``userId INT, movieId INT, rating DOUBLE, timestamp``."""
     return raw.select(
         parse_int("userId").alias("userId"),
         parse_int("movieId").alias("movieId"),
         parse_rating("rating").alias("rating"),
         epoch_to_timestamp("timestamp").alias("timestamp"),
+        *keep,
     )
 
 
-def cast_tags(raw: DataFrame) -> DataFrame:
+def cast_tags(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw tag text to ``userId INT, movieId INT, tag, timestamp``; the tag is kept as given."""
     return raw.select(
         parse_int("userId").alias("userId"),
         parse_int("movieId").alias("movieId"),
         empty_as_null("tag").alias("tag"),
         epoch_to_timestamp("timestamp").alias("timestamp"),
+        *keep,
     )
 
 

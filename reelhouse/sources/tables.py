@@ -109,14 +109,19 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return read_staged(spark, path, RATINGS)
 
 
-def read_ratings_with_bucket(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
-    """The stored ratings with their bucket column, and the bucket count."""
+def read_ratings_with_bucket(
+    spark: SparkSession, path: str, extra: list[T.StructField] | None = None
+) -> tuple[DataFrame, int]:
+    """The stored ratings with their bucket column (and ``extra`` stored columns), and the bucket count.
+
+    Files written without an ``extra`` column read it as NULL.
+    """
     buckets = stored_bucket_count(spark, path)
     if buckets is None:
         raise ValueError(f"ratings table at {path} is not bucketed by movie")
     col = bucket_column(buckets)
-    schema = T.StructType(list(RATINGS.fields) + [T.StructField(col, T.IntegerType(), True)])
-    return spark.read.schema(schema).parquet(path), buckets
+    fields = list(RATINGS.fields) + list(extra or []) + [T.StructField(col, T.IntegerType(), True)]
+    return spark.read.schema(T.StructType(fields)).parquet(path), buckets
 
 
 def read_movie_ratings(spark: SparkSession, path: str, movie_id: int) -> DataFrame:
