@@ -28,6 +28,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def int_text(c: Column | str) -> Column:
+    """The sign and digits of an integer field, ``''`` when the text is not one."""
+    return F.regexp_extract(_col(c), INTEGER_PATTERN, 1)
+
+
+def decimal_text(c: Column | str) -> Column:
+    """The number of a decimal field, ``''`` when the text is not one."""
+    return F.regexp_extract(_col(c), DECIMAL_PATTERN, 1)
+
+
+def int_from_text(digits: Column | str, type_name: str = "int") -> Column:
+    """Integer from :func:`int_text` output; NULL for ``''`` or overflow."""
+    return F.nullif(_col(digits), F.lit("")).try_cast(type_name)
+
+
+def timestamp_from_seconds(seconds: Column | str) -> Column:
+    """Instant from whole epoch seconds, NULL outside years 1 to 9999."""
+    s = _col(seconds)
+    return F.timestamp_seconds(F.when(s.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND), s))
+
+
 def parse_int(c: Column | str) -> Column:
     """Text to a 32-bit int: trimmed integer part, NULL if malformed or overflowing.
 

@@ -58,23 +58,18 @@ def genre_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per user and genre: rating rows the user gave to that genre's movies and their mean."""
-    per_user_movie = (
-        ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
-        .groupBy("userId", "movieId")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count("rating").alias("rated"),
-            F.sum("rating").alias("rating_sum"),
-        )
-    )
+    """Per user and genre: rating rows the user gave to that genre's movies and their mean.
+
+    Nearly every ``(userId, movieId)`` is distinct, so reducing ratings per
+    user and movie first would shuffle them without shrinking them; the
+    ratings meet the genre list directly and the aggregate by user and genre
+    shrinks them map-side.
+    """
+    keyed = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
     return (
-        per_user_movie.join(genre_pairs(movies), "movieId")
+        keyed.join(genre_pairs(movies), "movieId")
         .groupBy("userId", "genre")
-        .agg(
-            F.sum("rows").cast("bigint").alias("num_ratings"),
-            (F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"),
-        )
+        .agg(F.count(F.lit(1)).alias("num_ratings"), F.avg("rating").alias("avg_rating"))
     )
 
 
@@ -208,15 +203,18 @@ def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def duplicate_movie_ids(movies: DataFrame) -> DataFrame:
-    """Catalogue ids on two or more rows, with the number of distinct ``(title, genres)``."""
-    version = F.struct(F.col("title"), F.col("genres"))
+    """Catalogue ids on two or more rows, with the number of distinct ``(title, genres)``.
+
+    The struct of a row is never NULL even when its fields are, so NULL
+    equals NULL in the distinct count; the count runs as a two-level
+    aggregate and never gathers one id's rows in one place.
+    """
     return (
         movies.where(F.col("movieId").isNotNull())
         .groupBy("movieId")
         .agg(
             F.count(F.lit(1)).alias("num_rows"),
-            # collect_set keeps NULL fields inside a struct, so NULL equals NULL here.
-            F.size(F.collect_set(version)).cast("bigint").alias("num_versions"),
+            F.count_distinct(F.struct(F.col("title"), F.col("genres"))).alias("num_versions"),
         )
         .where(F.col("num_rows") >= 2)
     )

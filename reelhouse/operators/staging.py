@@ -13,12 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 from reelhouse.functions.casting import (
+    decimal_text,
     empty_as_null,
     epoch_to_timestamp,
+    int_from_text,
+    int_text,
     is_missing_text,
     parse_int,
     parse_rating,
+    timestamp_from_seconds,
 )
 from reelhouse.functions.years import release_year
 
@@ -41,23 +46,42 @@ def cast_movies(raw: DataFrame, year_rule: str = "parentheses", keep: Sequence[s
 
 
 def cast_ratings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Raw rating text to ``userId INT, movieId INT, rating DOUBLE, timestamp``."""
-    return raw.select(
-        parse_int("userId").alias("userId"),
-        parse_int("movieId").alias("movieId"),
-        parse_rating("rating").alias("rating"),
-        epoch_to_timestamp("timestamp").alias("timestamp"),
+    """Raw rating text to ``userId INT, movieId INT, rating DOUBLE, timestamp``.
+
+    The pattern matching runs in its own projection, so each field's regular
+    expression is evaluated once per row even where the typed value is used
+    twice (the timestamp's range check).
+    """
+    matched = raw.select(
+        int_text("userId").alias("_u"),
+        int_text("movieId").alias("_m"),
+        decimal_text("rating").alias("_r"),
+        int_from_text(int_text("timestamp"), "bigint").alias("_s"),
+        *keep,
+    )
+    return matched.select(
+        int_from_text("_u").alias("userId"),
+        int_from_text("_m").alias("movieId"),
+        F.nullif(F.col("_r"), F.lit("")).try_cast("double").alias("rating"),
+        timestamp_from_seconds("_s").alias("timestamp"),
         *keep,
     )
 
 
 def cast_tags(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw tag text to ``userId INT, movieId INT, tag, timestamp``; the tag is kept as given."""
-    return raw.select(
-        parse_int("userId").alias("userId"),
-        parse_int("movieId").alias("movieId"),
+    matched = raw.select(
+        int_text("userId").alias("_u"),
+        int_text("movieId").alias("_m"),
+        F.col("tag"),
+        int_from_text(int_text("timestamp"), "bigint").alias("_s"),
+        *keep,
+    )
+    return matched.select(
+        int_from_text("_u").alias("userId"),
+        int_from_text("_m").alias("movieId"),
         empty_as_null("tag").alias("tag"),
-        epoch_to_timestamp("timestamp").alias("timestamp"),
+        timestamp_from_seconds("_s").alias("timestamp"),
         *keep,
     )
 
