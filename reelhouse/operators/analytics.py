@@ -265,3 +265,19 @@ def tag_vocabulary(tags: DataFrame) -> DataFrame:
             F.count_distinct("userId").alias("num_users"),
         )
     )
+
+
+def arrival_lateness(arrivals: DataFrame, lateness_seconds: int = 86400) -> DataFrame:
+    """Per arrived file: rows, rows without a usable time, late rows and the greatest delay.
+
+    ``arrivals`` holds ``file_name``, ``arrived_at`` and typed ``timestamp``.
+    A row is late when its event time lies more than ``lateness_seconds``
+    before the file's arrival; delays are whole seconds and may be negative.
+    """
+    delay = F.unix_seconds("arrived_at") - F.unix_seconds("timestamp")
+    return arrivals.groupBy("file_name", "arrived_at").agg(
+        F.count(F.lit(1)).alias("num_rows"),
+        F.count(F.when(F.col("timestamp").isNull(), 1)).alias("untimed"),
+        F.count(F.when(delay > F.lit(lateness_seconds), 1)).alias("late"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

@@ -111,6 +111,12 @@ def tag_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.tag_vocabulary(staged_tags(spark, tables_dir))
 
 
+def arrival_lateness_report(spark: SparkSession, tables_dir: str, lateness_seconds: int = 86400) -> DataFrame:
+    """Per arrived rating file: rows, rows without a usable time, late rows and greatest delay."""
+    arrivals = staging.cast_ratings(read_raw_table(spark, tables_dir, "rating_arrivals"), keep=["file_name", "arrived_at"])
+    return analytics.arrival_lateness(arrivals, lateness_seconds)
+
+
 def row_and_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the genre split and its distinct movie ids, NULL counted as one id.
 
@@ -221,3 +227,12 @@ TAG_VOCABULARY_SQL = f"""
 SELECT tag, COUNT(*) AS num_tags, COUNT(DISTINCT movieId) AS num_movies, COUNT(DISTINCT userId) AS num_users
 FROM ({_NORMALISED_TAGS_SQL}) WHERE tag IS NOT NULL GROUP BY tag
 """
+
+ARRIVAL_LATENESS_REPORT_SQL = f"""
+WITH a AS ({STAGED_RATINGS_SQL.replace("FROM raw_ratings", ", file_name, arrived_at FROM rating_arrivals")})
+SELECT file_name, arrived_at, COUNT(*) AS num_rows,
+       COUNT(*) FILTER (WHERE "timestamp" IS NULL) AS untimed,
+       COUNT(*) FILTER (WHERE epoch(arrived_at)::BIGINT - epoch("timestamp")::BIGINT > 86400) AS late,
+       MAX(epoch(arrived_at)::BIGINT - epoch("timestamp")::BIGINT) AS max_delay_seconds
+FROM a GROUP BY file_name, arrived_at
+"""

@@ -51,6 +51,7 @@ CASES = [
     (report_jobs.latest_rating_per_key, report_jobs.LATEST_RATING_PER_KEY_SQL),
     (report_jobs.movie_tag_counts, report_jobs.MOVIE_TAG_COUNTS_SQL),
     (report_jobs.tag_vocabulary, report_jobs.TAG_VOCABULARY_SQL),
+    (report_jobs.arrival_lateness_report, report_jobs.ARRIVAL_LATENESS_REPORT_SQL),
 ]
 
 ORDERED_CASES = [
