@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.operators import graph, models, similarity
+from reelhouse.operators import graph, models, recommend, similarity
 from reelhouse.plans import model_jobs
 from reelhouse.schemas import RATINGS
 
@@ -118,3 +118,26 @@ def test_factor_clusters_cover_every_trained_movie(spark, sf001):
     clusters = model_jobs.movie_factor_clusters(spark, sf001)
     trained = model_jobs._training(spark, sf001).select("movieId").distinct()
     assert clusters.select("movieId").distinct().count() == clusters.count() == trained.count()
+
+
+def test_recommendations_match_brute_force(spark, sf001):
+    ratings = model_jobs.staged_ratings(spark, sf001)
+    model = models.fit_rating_model(model_jobs._training(spark, sf001), max_iter=4)
+    got = recommend.recommend_unrated(model, ratings, top=5, users_per_block=40, movies_per_block=30).collect()
+
+    users = {r["id"]: r["features"] for r in model.factors.userFactors.collect()}
+    movies = {r["id"]: r["features"] for r in model.factors.itemFactors.collect()}
+    b_user = {r["userId"]: r["b_user"] for r in model.user_bias.collect()}
+    b_movie = {r["movieId"]: r["b_movie"] for r in model.movie_bias.collect()}
+    rated = {(r[0], r[1]) for r in ratings.select("userId", "movieId").collect()}
+    expected = []
+    for u, p in users.items():
+        scored = []
+        for m, q in movies.items():
+            if (u, m) in rated:
+                continue
+            s = model.mean + b_user.get(u, 0.0) + b_movie.get(m, 0.0) + sum(float(a) * float(b) for a, b in zip(p, q))
+            scored.append((-s, m))
+        scored.sort()
+        expected += [(u, rank + 1, m) for rank, (_, m) in enumerate(scored[:5])]
+    assert sorted((r["userId"], r["rank"], r["movieId"]) for r in got) == sorted(expected)
