@@ -2,7 +2,7 @@
 
 Usage from the command line::
 
-    spark-submit -m reelhouse.plans.batch --movies movies.csv --ratings ratings.csv \\
+    spark-submit --py-files reelhouse.zip reelhouse/plans/batch.py --movies movies.csv --ratings ratings.csv \\
         --tags tags.csv --changes changes.parquet --out /shared/reelhouse
 
 Every step replaces its output, so running twice on the same inputs gives the
