@@ -71,7 +71,9 @@ def run_batch(
     movies = tables.read_movies(spark, out.movies)
     ratings = tables.read_ratings(spark, out.ratings)
     exports.export_genres_parquet(movies, out.genres)
-    exports.export_single_csv(ranking.top_movies(movies, ratings, min_ratings, limit), out.top_movies_csv)
+    exports.export_single_csv(
+        ranking.top_movies(movies, ratings, min_ratings, limit), out.top_movies_csv, ranking.ranking_order()
+    )
 
     if changes is not None:
         upsert.upsert_ratings(spark, out.ratings, changes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelhouse.functions.text import split_genres
 from reelhouse.schemas import MOVIE_GENRES, RANKING
@@ -33,14 +33,17 @@ def export_genres_parquet(movies: DataFrame, path: str) -> None:
     write_table(genres, path)
 
 
-def export_single_csv(rows: DataFrame, path: str) -> None:
-    """Writes ``rows`` as one headed CSV part file in their current order.
+def export_single_csv(rows: DataFrame, path: str, order: list[Column] | None = None) -> None:
+    """Writes ``rows`` as one headed CSV part file, sorted by ``order`` when given.
 
-    ``coalesce(1)`` concatenates the sorted partitions in order on one task
-    without a shuffle, so a sorted input keeps its order in the file.  Only for
-    report-sized results: the file is written by a single task.
+    The rows are brought into one partition and sorted there, so the file
+    order is the sort order by construction.  Only for report-sized results:
+    the file is written by a single task.
     """
-    rows.coalesce(1).write.mode("overwrite").options(**csv_writer_options()).csv(path)
+    single = rows.repartition(1)
+    if order:
+        single = single.sortWithinPartitions(*order)
+    single.write.mode("overwrite").options(**csv_writer_options()).csv(path)
 
 
 def read_ranking_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -160,7 +160,7 @@ def export_ranking_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     movies = tables.read_movies(spark, _stage_movies(spark, tables_dir, root))
     ratings = tables.read_ratings(spark, _stage_ratings(spark, tables_dir, root))
     path = f"{root}/ranking.csv"
-    exports.export_single_csv(ranking.rank_movies(movies, ratings), path)
+    exports.export_single_csv(ranking.rank_movies(movies, ratings), path, ranking.ranking_order())
     return exports.read_ranking_csv(spark, path)
 
 
@@ -170,7 +170,7 @@ def export_top_movies_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     movies = tables.read_movies(spark, _stage_movies(spark, tables_dir, root))
     ratings = tables.read_ratings(spark, _stage_ratings(spark, tables_dir, root))
     path = f"{root}/top10-films-by-avg-rating.csv"
-    exports.export_single_csv(ranking.top_movies(movies, ratings), path)
+    exports.export_single_csv(ranking.top_movies(movies, ratings), path, ranking.ranking_order())
     return exports.read_ranking_csv(spark, path)
 
 
