@@ -10,7 +10,8 @@ Each round is two joins and two aggregations over the distinct edges; the
 label tables hold one row per movie or user, so AQE can broadcast them when
 small, and the aggregates run map-side, which absorbs a popular movie.  The
 labels of each round are written to the shared checkpoint folder, which cuts
-the lineage so a lost executor recomputes one round, not all of them.
+the lineage so a lost executor recomputes one round, not all of them; the
+per-round copies are removed once the final labels are kept.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.session import work_dir
+from reelhouse.session import discard_work_dir, work_dir
 
 
 def movie_components(spark: SparkSession, ratings: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``movieId, component, component_movies`` for every non-NULL movie of ``ratings``."""
     root = work_dir(spark, "components")
-    edges_path = f"{root}/edges"
+    scratch = work_dir(spark, "components-rounds")
+    edges_path = f"{scratch}/edges"
     (
         ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
         .select("userId", "movieId")
@@ -34,7 +36,7 @@ def movie_components(spark: SparkSession, ratings: DataFrame, max_rounds: int =
     edges = spark.read.parquet(edges_path)
     movies = ratings.where(F.col("movieId").isNotNull()).select("movieId").distinct()
 
-    labels_path = f"{root}/labels-0"
+    labels_path = f"{scratch}/labels-0"
     movies.select("movieId", F.col("movieId").alias("label")).write.parquet(labels_path)
     labels = spark.read.parquet(labels_path)
 
@@ -45,7 +47,7 @@ def movie_components(spark: SparkSession, ratings: DataFrame, max_rounds: int =
             "movieId", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
             (F.col("reached") < F.col("label")).alias("changed"),
         )
-        path = f"{root}/labels-{round_no}"
+        path = f"{scratch}/labels-{round_no}"
         updated.write.parquet(path)
         written = spark.read.parquet(path)
         labels = written.select("movieId", "label")
@@ -54,6 +56,11 @@ def movie_components(spark: SparkSession, ratings: DataFrame, max_rounds: int =
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
+    # Keep the final labels; the edge copy and earlier rounds are no longer read.
+    labels.write.parquet(f"{root}/labels")
+    labels = spark.read.parquet(f"{root}/labels")
+    discard_work_dir(spark, scratch)
+
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_movies"))
     return labels.join(sizes, "label").select(
         "movieId", F.col("label").alias("component"), "component_movies"

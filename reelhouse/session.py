@@ -31,6 +31,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/reelhouse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def discard_work_dir(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that :func:`work_dir` made earlier in the same job, on any Hadoop file system.
+
+    Only for scratch copies whose last reader has finished; callers never pass
+    paths that came from arguments or settings.  Where the JVM gateway is not
+    available (Spark Connect) the folder is left for the checkpoint folder's
+    own clean-up.
+    """
+    if f"/reelhouse/" not in path:
+        raise ValueError(f"not a reelhouse work folder: {path}")
+    jvm = getattr(spark, "_jvm", None) or getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
 def build_session(app_name: str = "reelhouse", master: str | None = None) -> SparkSession:
     """A session with AQE on and the UI off, for the command-line entry points.
 

@@ -172,3 +172,18 @@ def test_upsert_matches_list_model(spark, tmp_path_factory, stored, changes):
     else:
         upsert.upsert_ratings(spark, path, _changes(spark, changes))
         assert _rows(spark, path) == _sorted(expected)
+
+
+def test_upsert_removes_its_scratch_copies(spark, tmp_path):
+    from reelhouse.session import checkpoint_root
+
+    root = checkpoint_root(spark).removeprefix("file:")
+    path = _table(spark, tmp_path)
+
+    def scratch_folders():
+        folder = os.path.join(root, "reelhouse")
+        return {d for d in os.listdir(folder) if d.startswith("merge-")} if os.path.isdir(folder) else set()
+
+    before = scratch_folders()
+    upsert.upsert_ratings(spark, path, _changes(spark, [(7, 50, 3.2, T1)]))
+    assert scratch_folders() == before
