@@ -262,3 +262,16 @@ def test_no_test_data_folder_is_named_in_the_library():
             if name.endswith(".py"):
                 with open(os.path.join(folder, name), encoding="utf-8") as f:
                     assert "testdata" not in f.read(), name
+
+
+@pytest.mark.parametrize("dataset,table", [("movies", "raw_movies"), ("ratings", "raw_ratings"), ("tags", "raw_tags")])
+def test_quarantine_splits_every_row_once(spark, odd, dataset, table):
+    from reelhouse.sources.raw import read_raw_table
+
+    rows = read_raw_table(spark, odd, table)
+    passing, failing = staging.split_quarantine(rows, dataset)
+    assert passing.count() + failing.count() == rows.count()
+    required = {"movies": ["movieId"], "ratings": ["userId", "movieId", "rating", "timestamp"], "tags": ["userId", "movieId", "timestamp"]}
+    assert passing.where(" OR ".join(f"`{c}` IS NULL" for c in required[dataset])).count() == 0
+    reasons = {r["reason"] for r in failing.select("reason").distinct().collect()}
+    assert reasons <= {f"{c} {why}" for c in required[dataset] for why in ("missing", "invalid")}
