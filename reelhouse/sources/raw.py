@@ -28,11 +28,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def csv_reader_options(multi_line: bool = False) -> dict[str, str]:
+def csv_reader_options(multi_line: bool = False, escape: str = '"') -> dict[str, str]:
     """Options of the delivered files: a header line, commas, double quotes doubled inside quotes.
 
-    ``escape='"'`` reads a doubled quote next to a comma correctly, which the
-    default backslash escape does not.  Leading and trailing white space is
+    ``escape='"'`` reads a doubled quote next to a comma correctly, which
+    Spark's default backslash escape does not; pass ``escape="\\"`` for files
+    that escape quotes with a backslash.  Leading and trailing white space is
     kept.  ``multi_line`` is needed only when quoted fields span lines; it makes
     each file a single split, so it is off by default.
     """
@@ -40,7 +41,7 @@ def csv_reader_options(multi_line: bool = False) -> dict[str, str]:
         "header": "true",
         "sep": ",",
         "quote": '"',
-        "escape": '"',
+        "escape": escape,
         "mode": "PERMISSIVE",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -48,28 +49,36 @@ def csv_reader_options(multi_line: bool = False) -> dict[str, str]:
     }
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, multi_line: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: T.StructType, multi_line: bool = False, escape: str = '"'
+) -> DataFrame:
     """Reads headed CSV files with a fixed all-text schema; empty text comes back as NULL.
 
     Short lines are padded with NULL and extra fields are dropped.
     """
-    frame = spark.read.schema(schema).options(**csv_reader_options(multi_line)).csv(path)
+    frame = spark.read.schema(schema).options(**csv_reader_options(multi_line, escape)).csv(path)
     return frame.select([F.nullif(F.col(f.name), F.lit("")).alias(f.name) for f in schema.fields])
 
 
-def scan_movies_csv(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+def scan_movies_csv(
+    spark: SparkSession, path: str | list[str], multi_line: bool = False, escape: str = '"'
+) -> DataFrame:
     """Movie files as ``movieId, title, genres`` text."""
-    return read_csv(spark, path, RAW_MOVIES, multi_line)
+    return read_csv(spark, path, RAW_MOVIES, multi_line, escape)
 
 
-def scan_ratings_csv(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+def scan_ratings_csv(
+    spark: SparkSession, path: str | list[str], multi_line: bool = False, escape: str = '"'
+) -> DataFrame:
     """Rating files as ``userId, movieId, rating, timestamp`` text."""
-    return read_csv(spark, path, RAW_RATINGS, multi_line)
+    return read_csv(spark, path, RAW_RATINGS, multi_line, escape)
 
 
-def scan_tags_csv(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+def scan_tags_csv(
+    spark: SparkSession, path: str | list[str], multi_line: bool = False, escape: str = '"'
+) -> DataFrame:
     """Tag files as ``userId, movieId, tag, timestamp`` text; tags may hold commas and quotes."""
-    return read_csv(spark, path, RAW_TAGS, multi_line)
+    return read_csv(spark, path, RAW_TAGS, multi_line, escape)
 
 
 def read_raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

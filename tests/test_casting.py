@@ -275,3 +275,10 @@ def test_quarantine_splits_every_row_once(spark, odd, dataset, table):
     assert passing.where(" OR ".join(f"`{c}` IS NULL" for c in required[dataset])).count() == 0
     reasons = {r["reason"] for r in failing.select("reason").distinct().collect()}
     assert reasons <= {f"{c} {why}" for c in required[dataset] for why in ("missing", "invalid")}
+
+
+def test_backslash_escaped_files_read_with_the_escape_option(spark, tmp_path):
+    # A made-up file whose quotes are escaped with a backslash.
+    path = _write_text(str(tmp_path / "bs.csv"), 'movieId,title,genres\n1,"Say \\"Hi\\", then go (1990)",Comedy\n')
+    rows = [tuple(r) for r in scan_movies_csv(spark, path, escape="\\").collect()]
+    assert rows == [("1", 'Say "Hi", then go (1990)', "Comedy")]
