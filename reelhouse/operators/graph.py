@@ -2,9 +2,10 @@
 
 Min-label propagation over the bipartite edge list: every movie starts with
 its own id as label; each round a user takes the least label of the movies it
-rated and a movie takes the least label of its users.  Labels only decrease,
-and the rounds stop when no movie label changes, at which point every movie
-holds the least movie id of its component.
+rated, a movie takes the least label of its users, and then the label of its
+label (pointer jumping, which shortens long chains geometrically).  Labels
+only decrease, and the rounds stop when no movie label changes, at which
+point every movie holds the least movie id of its component.
 
 Each round is two joins and two aggregations over the distinct edges; the
 label tables hold one row per movie or user, so AQE can broadcast them when
@@ -43,9 +44,18 @@ def movie_components(spark: SparkSession, ratings: DataFrame, max_rounds: int =
     for round_no in range(1, max_rounds + 1):
         user_labels = edges.join(labels, "movieId").groupBy("userId").agg(F.min("label").alias("label"))
         reached = edges.join(user_labels, "userId").groupBy("movieId").agg(F.min("label").alias("reached"))
-        updated = labels.join(reached, "movieId", "left").select(
-            "movieId", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
-            (F.col("reached") < F.col("label")).alias("changed"),
+        stepped = labels.join(reached, "movieId", "left").select(
+            "movieId",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
+        )
+        # Pointer jumping: a movie also takes its label's label, which halves
+        # long chains each round (labels stay movie ids of the same component).
+        via = stepped.select(F.col("movieId").alias("via"), F.col("label").alias("via_label"))
+        updated = stepped.join(via, stepped["label"] == via["via"], "left").select(
+            "movieId",
+            F.least(F.col("label"), F.coalesce(F.col("via_label"), F.col("label"))).alias("label"),
+            (F.least(F.col("label"), F.coalesce(F.col("via_label"), F.col("label"))) < F.col("old")).alias("changed"),
         )
         path = f"{scratch}/labels-{round_no}"
         updated.write.parquet(path)

@@ -141,3 +141,11 @@ def test_recommendations_match_brute_force(spark, sf001):
         scored.sort()
         expected += [(u, rank + 1, m) for rank, (_, m) in enumerate(scored[:5])]
     assert sorted((r["userId"], r["rank"], r["movieId"]) for r in got) == sorted(expected)
+
+
+def test_components_of_a_long_chain(spark):
+    # Made-up chain: user u rated movies u and u + 1, so every movie joins one component.
+    rows = [(u, m, 3.0, T0) for u in range(1, 60) for m in (u, u + 1)]
+    ratings = spark.createDataFrame(rows, RATINGS)
+    got = {(r["component"], r["component_movies"]) for r in graph.movie_components(spark, ratings).collect()}
+    assert got == {(1, 60)}
