@@ -239,14 +239,10 @@ STAGING_QUALITY_REPORT_SQL = _quality_sql()
 def _quarantine(spark: SparkSession, tables_dir: str, dataset: str, table: str, write) -> DataFrame:
     raw = _raw(spark, tables_dir, table)
     root = work_dir(spark, f"quarantine-{dataset}")
-    tagged_path = f"{root}/tagged"
-    # Type the raw rows once and keep the tagged result, so the staged and the
-    # quarantine tables come from one read of the raw data.
-    tables.write_table(staging.with_failure_reason(raw, dataset), tagged_path)
-    tagged = spark.read.parquet(tagged_path)
-    cast = {"movies": staging.cast_movies, "ratings": staging.cast_ratings, "tags": staging.cast_tags}[dataset]
-    passing = cast(tagged.where(F.col("reason").isNull()).drop("reason"))
-    failing = tagged.where(F.col("reason").isNotNull())
+    # Both outputs come from the same deterministic tagging of the raw rows;
+    # scanning the raw data once per output is cheaper than writing and
+    # re-reading a full tagged copy.
+    passing, failing = staging.split_quarantine(raw, dataset)
     write(passing, f"{root}/staged")
     tables.write_table(failing, f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
