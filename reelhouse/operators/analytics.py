@@ -13,7 +13,7 @@ Design rules used throughout:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import normalise_tag, split_genres
@@ -281,3 +281,39 @@ def arrival_lateness(arrivals: DataFrame, lateness_seconds: int = 86400) -> Data
         F.count(F.when(delay > F.lit(lateness_seconds), 1)).alias("late"),
         F.max(delay).alias("max_delay_seconds"),
     )
+
+
+def tag_genre_profile(movies: DataFrame, tags: DataFrame, top: int = 10) -> DataFrame:
+    """Per genre, its ``top`` most used normalised tags: uses on the genre's movies and tagged movies.
+
+    Tags are counted per movie and tag first, so the join with the genre list
+    multiplies one row per movie and tag, not one per tag use; the per-genre
+    ranking keeps ``top`` rows per genre before its shuffle.
+    """
+    per_movie = (
+        normalised_tags(tags)
+        .where(F.col("movieId").isNotNull())
+        .groupBy("movieId", "tag")
+        .agg(F.count(F.lit(1)).alias("uses"))
+    )
+    per_genre = (
+        per_movie.join(genre_pairs(movies), "movieId")
+        .groupBy("genre", "tag")
+        .agg(F.sum("uses").cast("bigint").alias("num_tags"), F.count(F.lit(1)).alias("num_movies"))
+    )
+    order = Window.partitionBy("genre").orderBy(F.col("num_tags").desc(), F.col("tag").asc())
+    return (
+        per_genre.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= top)
+        .select("genre", "rank", "tag", "num_tags", "num_movies")
+    )
+
+
+def rating_drift_per_movie(ratings: DataFrame) -> DataFrame:
+    """Per movie and UTC calendar year of rating: rating rows and mean rating (not rounded)."""
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / F.lit(86400)).cast("int")))
+    return (
+        ratings.where(F.col("movieId").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("movieId", year.alias("year"))
+        .agg(F.count(F.lit(1)).alias("num_ratings"), F.avg("rating").alias("avg_rating"))
+    )

@@ -117,6 +117,16 @@ def arrival_lateness_report(spark: SparkSession, tables_dir: str, lateness_secon
     return analytics.arrival_lateness(arrivals, lateness_seconds)
 
 
+def tag_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genre's ten most used normalised tags, with uses and tagged movies."""
+    return analytics.tag_genre_profile(staged_movies(spark, tables_dir), staged_tags(spark, tables_dir))
+
+
+def rating_drift_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie and calendar year of rating: rating rows and mean rating."""
+    return analytics.rating_drift_per_movie(staged_ratings(spark, tables_dir))
+
+
 def row_and_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the genre split and its distinct movie ids, NULL counted as one id.
 
@@ -236,3 +246,18 @@ SELECT file_name, arrived_at, COUNT(*) AS num_rows,
        MAX(epoch(arrived_at)::BIGINT - epoch("timestamp")::BIGINT) AS max_delay_seconds
 FROM a GROUP BY file_name, arrived_at
 """
+
+TAG_GENRE_PROFILE_SQL = f"""
+WITH t AS (SELECT movieId, tag, COUNT(*) AS uses FROM ({_NORMALISED_TAGS_SQL})
+           WHERE tag IS NOT NULL AND movieId IS NOT NULL GROUP BY movieId, tag),
+g AS (SELECT g.genre, t.tag, SUM(t.uses)::BIGINT AS num_tags, COUNT(*) AS num_movies
+      FROM t JOIN ({GENRE_PAIRS_SQL}) g ON t.movieId = g.movieId GROUP BY g.genre, t.tag),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY genre ORDER BY num_tags DESC, tag) AS INTEGER) AS rank FROM g)
+SELECT genre, rank, tag, num_tags, num_movies FROM r WHERE rank <= 10
+"""
+
+RATING_DRIFT_PER_MOVIE_SQL = f"""
+SELECT movieId, CAST(year(timezone('UTC', "timestamp")) AS INTEGER) AS year,
+       COUNT(*) AS num_ratings, AVG(rating) AS avg_rating
+FROM ({STAGED_RATINGS_SQL}) WHERE movieId IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2
+"""

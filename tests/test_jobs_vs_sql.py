@@ -52,6 +52,8 @@ CASES = [
     (report_jobs.movie_tag_counts, report_jobs.MOVIE_TAG_COUNTS_SQL),
     (report_jobs.tag_vocabulary, report_jobs.TAG_VOCABULARY_SQL),
     (report_jobs.arrival_lateness_report, report_jobs.ARRIVAL_LATENESS_REPORT_SQL),
+    (report_jobs.tag_genre_profile, report_jobs.TAG_GENRE_PROFILE_SQL),
+    (report_jobs.rating_drift_per_movie, report_jobs.RATING_DRIFT_PER_MOVIE_SQL),
 ]
 
 ORDERED_CASES = [
