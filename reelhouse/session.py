@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,6 +31,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/reelhouse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """Writes ``frame`` once to a new folder under the checkpoint root and reads it back.
+
+    For inputs that several later jobs read: they scan the written table
+    instead of recomputing its plan, and the lineage is cut there.
+    """
+    path = work_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def discard_work_dir(spark: SparkSession, path: str) -> None:
     """Deletes a folder that :func:`work_dir` made earlier in the same job, on any Hadoop file system.
 
