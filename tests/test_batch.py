@@ -61,3 +61,12 @@ def test_per_movie_layout_reads_back_in_declared_order(spark, sf001, tmp_path):
     assert back.columns == ["userId", "movieId", "rating", "timestamp"]
     assert_same_rows(rows_of(back), rows_of(typed))
     assert any(d == "movieId=__HIVE_DEFAULT_PARTITION__" for d in os.listdir(path))
+
+
+def test_movie_filter_reaches_the_parquet_scan(spark, sf001):
+    from reelhouse.plans import table_jobs
+
+    df = table_jobs.filter_by_movie(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PushedFilters: [IsNotNull(movieId), EqualTo(movieId,1)]") >= 1
+    assert {r["stage"] for r in df.collect()} <= {"movies", "genres"}
