@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,8 +80,12 @@ def write_ratings_by_movie(ratings: DataFrame, path: str) -> None:
 
 
 def stored_bucket_count(spark: SparkSession, path: str) -> int | None:
-    """Bucket count recorded in the table's partition column, None if not bucketed."""
-    for name in spark.read.parquet(path).columns:
+    """Bucket count recorded in the table's partition column, None if not bucketed or empty."""
+    try:
+        columns = spark.read.parquet(path).columns
+    except AnalysisException:
+        return None
+    for name in columns:
         match = _BUCKET_COLUMN.match(name)
         if match:
             return int(match.group(1))
@@ -91,9 +96,10 @@ def read_staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """Reads a staged table in its declared column order, hiding storage-only columns.
 
     Works for any directory layout: partition columns that are part of the
-    schema (``movieId`` in the per-movie layout) are cast back to their type.
+    schema (``movieId`` in the per-movie layout) take their declared type, and
+    an empty table reads as no rows.
     """
-    frame = spark.read.parquet(path)
+    frame = spark.read.schema(schema).parquet(path)
     return frame.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -118,7 +124,11 @@ def read_ratings_with_bucket(
     """
     buckets = stored_bucket_count(spark, path)
     if buckets is None:
-        raise ValueError(f"ratings table at {path} is not bucketed by movie")
+        if spark.read.schema(RATINGS).parquet(path).inputFiles():
+            raise ValueError(f"ratings table at {path} is not bucketed by movie")
+        # An empty table holds no rows to place, so any count is consistent;
+        # the first write records the default in the bucket column's name.
+        buckets = DEFAULT_BUCKETS
     col = bucket_column(buckets)
     fields = list(RATINGS.fields) + list(extra or []) + [T.StructField(col, T.IntegerType(), True)]
     return spark.read.schema(T.StructType(fields)).parquet(path), buckets

@@ -187,3 +187,12 @@ def test_upsert_removes_its_scratch_copies(spark, tmp_path):
     before = scratch_folders()
     upsert.upsert_ratings(spark, path, _changes(spark, [(7, 50, 3.2, T1)]))
     assert scratch_folders() == before
+
+
+def test_empty_table_reads_as_no_rows_and_takes_an_upsert(spark, tmp_path):
+    path = str(tmp_path / "empty")
+    tables.write_bucketed_ratings(spark.createDataFrame([], RATINGS), path)
+    assert tables.read_ratings(spark, path).count() == 0
+    upsert.upsert_ratings(spark, path, _changes(spark, [(1, 1, 4.0, T1)]))
+    assert _rows(spark, path) == _sorted([(1, 1, 4.0, T1)])
+    assert tables.stored_bucket_count(spark, path) == tables.DEFAULT_BUCKETS
