@@ -317,3 +317,16 @@ def rating_drift_per_movie(ratings: DataFrame) -> DataFrame:
         .groupBy("movieId", year.alias("year"))
         .agg(F.count(F.lit(1)).alias("num_ratings"), F.avg("rating").alias("avg_rating"))
     )
+
+
+def row_and_key_counts(frame: DataFrame, key: str) -> DataFrame:
+    """One row: ``num_rows`` and ``num_keys``, the distinct values of ``key`` with NULL counted as one.
+
+    Grouping by the key first counts a NULL key as one group, which
+    ``count_distinct`` would skip; the second aggregate runs over one row per key.
+    """
+    per_key = frame.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("num_rows"),
+        F.count(F.lit(1)).alias("num_keys"),
+    )

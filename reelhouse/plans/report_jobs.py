@@ -128,16 +128,8 @@ def rating_drift_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_and_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the genre split and its distinct movie ids, NULL counted as one id.
-
-    Grouping by the key first counts a NULL key as one group, which
-    ``count_distinct`` would skip; the second aggregate runs over one row per key.
-    """
-    per_key = split_genres(spark, tables_dir).groupBy("movieId").agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("num_rows"),
-        F.count(F.lit(1)).alias("num_keys"),
-    )
+    """Rows of the genre split and its distinct movie ids, NULL counted as one id."""
+    return analytics.row_and_key_counts(split_genres(spark, tables_dir), "movieId")
 
 
 SPLIT_GENRES_SQL = f"""

@@ -282,3 +282,35 @@ def test_backslash_escaped_files_read_with_the_escape_option(spark, tmp_path):
     path = _write_text(str(tmp_path / "bs.csv"), 'movieId,title,genres\n1,"Say \\"Hi\\", then go (1990)",Comedy\n')
     rows = [tuple(r) for r in scan_movies_csv(spark, path, escape="\\").collect()]
     assert rows == [("1", 'Say "Hi", then go (1990)', "Comedy")]
+
+
+def test_catalogue_file_gives_the_expected_genre_split(spark, tmp_path):
+    from reelhouse.operators import analytics
+
+    # Made-up catalogue: the hand-written rows plus plain movies, 25 distinct ids without "oops".
+    lines = [
+        "movieId,title,genres",
+        "1,Paper Kites (1995),Adventure|Animation|Children|Comedy|Fantasy",
+        '2,"Lighthouse, The (1988)",Drama',
+        "3,Platform 9 (2004),Thriller|Crime",
+        "4,2084: Afterglow (1971),Sci-Fi",
+        "5,Untitled Project,(no genres listed)",
+        "6,Blank Slate (2010),",
+        "7,Echo (1999),Drama||Drama|",
+        "oops,Bad Key (2001),Drama",
+        "50,Harbour Lights (1995),Crime|Mystery",
+    ] + [f"{100 + i},Plain Movie {i} ({1980 + i}),Drama" for i in range(18)]
+    path = _write_text(str(tmp_path / "movies.csv"), "\n".join(lines) + "\n")
+    movies = staging.cast_movies(scan_movies_csv(spark, path))
+    genres = split_genres(movies)
+    per_movie = {r["movieId"]: r["n"] for r in genres.groupBy("movieId").count().withColumnRenamed("count", "n").collect()}
+    assert per_movie[1] == 5 and per_movie[3] == 2 and per_movie[7] == 4 and 6 not in per_movie
+    counts = analytics.row_and_key_counts(genres.where("movieId IS NOT NULL"), "movieId").first()
+    # 26 catalogued ids; movie 6 has no genres and so no rows in the split.
+    assert counts["num_keys"] == 25
+    with_null = analytics.row_and_key_counts(genres, "movieId").first()
+    assert with_null["num_keys"] == 26 and with_null["num_rows"] == counts["num_rows"] + 1
+    years = {r["movieId"]: r["yearOfRelease"] for r in movies.collect()}
+    assert years[1] == 1995 and years[3] == 2004 and years[4] == 1971 and years[5] is None
+    empty = analytics.row_and_key_counts(genres.where("false"), "movieId").first()
+    assert (empty["num_rows"], empty["num_keys"]) == (0, 0)
