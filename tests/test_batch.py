@@ -70,3 +70,26 @@ def test_movie_filter_reaches_the_parquet_scan(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PushedFilters: [IsNotNull(movieId), EqualTo(movieId,1)]") >= 1
     assert {r["stage"] for r in df.collect()} <= {"movies", "genres"}
+
+
+def test_date_filter_uses_the_utc_day_in_any_session_zone(spark, tmp_path):
+    from reelhouse.plans import table_jobs
+    from reelhouse.schemas import RAW_RATINGS
+
+    # Made-up ratings around midnight of 2000-07-30 UTC (London is one hour ahead then).
+    rows = [
+        ("1", "1", "4.0", "964958400"),  # 12:00 UTC
+        ("1", "1", "4.0", "964999800"),  # 23:30 UTC, already 07-31 in London
+        ("1", "1", "4.0", "964913400"),  # 23:30 UTC the day before, 07-30 in London
+        ("1", "1", "3.0", "964958400"),
+        ("2", "1", "4.0", "964958400"),
+        (None, "1", "4.0", "964958400"),
+    ]
+    tables_dir = str(tmp_path / "tables")
+    spark.createDataFrame(rows, RAW_RATINGS).write.parquet(f"{tables_dir}/raw_ratings.parquet")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        got = sorted(r["timestamp"].timestamp() for r in table_jobs.filter_ratings_on_date(spark, tables_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [964958400.0, 964999800.0]
