@@ -29,14 +29,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rejects", help="folder for rows without a key")
     parser.add_argument("--checkpoint", required=True, help="shared checkpoint folder of this stream")
     parser.add_argument("--every", help="processing-time trigger, e.g. '5 minutes'")
+    parser.add_argument("--max-files", type=int, help="at most this many landed files per micro-batch (ingest, merge)")
     args = parser.parse_args(argv)
 
     spark = build_session(f"reelhouse-{args.job}")
     once = args.every is None
     if args.job == "ingest":
-        query = ingest.start_ingest(spark, args.dataset, args.landing, args.out, args.checkpoint, once, args.every)
+        query = ingest.start_ingest(
+            spark, args.dataset, args.landing, args.out, args.checkpoint, once, args.every,
+            max_files_per_trigger=args.max_files,
+        )
     elif args.job == "merge":
-        query = merge.start_merge(spark, args.landing, args.table, args.checkpoint, args.rejects, once, args.every)
+        query = merge.start_merge(
+            spark, args.landing, args.table, args.checkpoint, args.rejects, once, args.every, args.max_files
+        )
     elif args.job == "stats":
         query = stateful.start_movie_rating_stats(spark, args.landing, args.out, args.checkpoint, once)
     elif args.job == "hourly":
