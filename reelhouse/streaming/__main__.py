@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True, help="shared checkpoint folder of this stream")
     parser.add_argument("--every", help="processing-time trigger, e.g. '5 minutes'")
     parser.add_argument("--max-files", type=int, help="at most this many landed files per micro-batch (ingest, merge)")
+    parser.add_argument("--lateness-seconds", type=int, default=86400, help="watermark delay of the hourly counts")
     args = parser.parse_args(argv)
 
     spark = build_session(f"reelhouse-{args.job}")
@@ -46,7 +47,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "stats":
         query = stateful.start_movie_rating_stats(spark, args.landing, args.out, args.checkpoint, once)
     elif args.job == "hourly":
-        query = stateful.start_hourly_rating_counts(spark, args.landing, args.out, args.checkpoint, available_now=once)
+        query = stateful.start_hourly_rating_counts(
+            spark, args.landing, args.out, args.checkpoint, args.lateness_seconds, available_now=once
+        )
     elif args.job == "dedupe":
         query = stateful.start_dedupe_ratings(spark, args.landing, args.out, args.checkpoint, once)
     else:
