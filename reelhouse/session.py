@@ -42,6 +42,15 @@ def materialise(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its Hadoop file system (True when that cannot be asked)."""
+    jvm = getattr(spark, "_jvm", None) or getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return True
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def discard_work_dir(spark: SparkSession, path: str) -> None:
     """Deletes a folder that :func:`work_dir` made earlier in the same job, on any Hadoop file system.
 
