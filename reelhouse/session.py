@@ -51,6 +51,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of the entries directly under ``path`` (no recursion), None when that cannot be asked."""
+    jvm = getattr(spark, "_jvm", None) or getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return None
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def discard_work_dir(spark: SparkSession, path: str) -> None:
     """Deletes a folder that :func:`work_dir` made earlier in the same job, on any Hadoop file system.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.schemas import MOVIES, RATINGS, TAGS
+from reelhouse.session import child_names
 
 DEFAULT_BUCKETS = 16
 NULL_BUCKET = -1
@@ -80,13 +81,19 @@ def write_ratings_by_movie(ratings: DataFrame, path: str) -> None:
 
 
 def stored_bucket_count(spark: SparkSession, path: str) -> int | None:
-    """Bucket count recorded in the table's partition column, None if not bucketed or empty."""
-    try:
-        columns = spark.read.parquet(path).columns
-    except AnalysisException:
-        return None
-    for name in columns:
-        match = _BUCKET_COLUMN.match(name)
+    """Bucket count recorded in the table's partition column, None if not bucketed or empty.
+
+    Only the top-level folder names are listed (at most ``n + 1`` of them), not
+    every file of the table.
+    """
+    names = child_names(spark, path)
+    if names is None:
+        try:
+            names = spark.read.parquet(path).columns
+        except AnalysisException:
+            return None
+    for name in names:
+        match = _BUCKET_COLUMN.match(name.split("=", 1)[0])
         if match:
             return int(match.group(1))
     return None
