@@ -93,3 +93,22 @@ def test_date_filter_uses_the_utc_day_in_any_session_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [964958400.0, 964999800.0]
+
+
+def test_batch_command_line_on_csv_files(spark, tmp_path):
+    # Made-up delivered files: one movie with five ratings, one tag, no change set.
+    movies = tmp_path / "movies.csv"
+    movies.write_text('movieId,title,genres\n1,"Lighthouse, The (1988)",Drama|Mystery\n2,Echo (1999),Drama\n')
+    ratings = tmp_path / "ratings.csv"
+    ratings.write_text("userId,movieId,rating,timestamp\n" + "".join(f"{u},1,4.5,{1000 + u}\n" for u in range(5)) + "9,2,bad,1\n")
+    tags = tmp_path / "tags.csv"
+    tags.write_text('userId,movieId,tag,timestamp\n1,1,"slow, but worth it",1445714996\n')
+    out = tmp_path / "out"
+    batch.main(["--movies", str(movies), "--ratings", str(ratings), "--tags", str(tags), "--out", str(out), "--buckets", "4"])
+    top = exports.read_ranking_csv(spark, str(out / "top10-films-by-avg-rating.csv")).collect()
+    assert [(r["movieId"], r["title"], r["num_ratings"], r["avg_rating"]) for r in top] == [
+        (1, "Lighthouse, The (1988)", 5, 4.5)
+    ]
+    assert tables.stored_bucket_count(spark, str(out / "staged" / "ratings")) == 4
+    assert tables.read_tags(spark, str(out / "staged" / "tags")).first()["tag"] == "slow, but worth it"
+    assert spark.read.parquet(str(out / "split-movie-genres")).count() == 3
