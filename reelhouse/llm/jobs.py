@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import exact_dedup, mixing, quality_rules, sentencepiece_bpe
+from reelhouse.llm import exact_dedup, jaccard_join, mixing, quality_rules, sentencepiece_bpe
 
 #: DuckDB: groups of equal texts; the row with the largest id stays.
 EXACT_DUPLICATES_SQL = """
@@ -57,3 +57,8 @@ def token_round_trip(spark: SparkSession, tables_dir: str, model_path: str | Non
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, which copy of its text stays."""
     return exact_dedup.assign_owners(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose three-word runs overlap by 90 % or more, as connected components."""
+    return jaccard_join.link_documents(read_table(spark, tables_dir, "documents"), length=3, percent=90)

@@ -17,8 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import types as T
 
-#: Bytes of text handled at once; a longer text is handled alone, whole.
+#: Bytes and rows of text handled at once; a longer text is handled alone, whole.
 SLICE_BYTES = 1 << 21
+SLICE_ROWS = 1 << 15
 
 _BASE = 0x9E3779B97F4A7C15
 _IN_WORD = np.ones(256, bool)
@@ -166,7 +167,7 @@ def text_slices(
         ends = texts_of(batch.column(column)).offsets
         start = 0
         while start < len(batch):
-            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, side="right")) - 1)
+            stop = min(start + SLICE_ROWS, max(start + 1, int(np.searchsorted(ends, ends[start] + limit, side="right")) - 1))
             part = batch.slice(start, stop - start)
             yield part, texts_of(part.column(column))
             start = stop
