@@ -1,18 +1,14 @@
-"""Connected components of the user-movie rating graph.
+"""Connected components of large graphs, and of the user-movie rating graph.
 
-Min-label propagation over the bipartite edge list: every movie starts with
-its own id as label; each round a user takes the least label of the movies it
-rated, a movie takes the least label of its users, and then the label of its
-label (pointer jumping, which shortens long chains geometrically).  Labels
-only decrease, and the rounds stop when no movie label changes, at which
-point every movie holds the least movie id of its component.
+Edges are rewired until every component is a star around its least node.  One
+round has two steps.  First every node hands its larger neighbours on to the
+least node around it, then it hands on its smaller neighbours and itself.  Both
+keep components as they are and shorten paths, chains included, so the number
+of rounds grows with the logarithm of the graph's size.
 
-Each round is two joins and two aggregations over the distinct edges; the
-label tables hold one row per movie or user, so AQE can broadcast them when
-small, and the aggregates run map-side, which absorbs a popular movie.  The
-labels of each round are written to the shared checkpoint folder, which cuts
-the lineage so a lost executor recomputes one round, not all of them; the
-per-round copies are removed once the final labels are kept.
+Each round's edges are written to the shared checkpoint folder, which cuts the
+lineage: a lost executor recomputes one round.  Earlier rounds are removed once
+the result is kept.
 """
 
 from __future__ import annotations
@@ -23,55 +19,55 @@ from pyspark.sql import functions as F
 from reelhouse.session import discard_work_dir, work_dir
 
 
-def movie_components(spark: SparkSession, ratings: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``movieId, component, component_movies`` for every non-NULL movie of ``ratings``."""
-    root = work_dir(spark, "components")
-    scratch = work_dir(spark, "components-rounds")
-    edges_path = f"{scratch}/edges"
-    (
-        ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
-        .select("userId", "movieId")
-        .distinct()
-        .write.parquet(edges_path)
-    )
-    edges = spark.read.parquet(edges_path)
-    movies = ratings.where(F.col("movieId").isNotNull()).select("movieId").distinct()
+def _hand_on_larger(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
-    labels_path = f"{scratch}/labels-0"
-    movies.select("movieId", F.col("movieId").alias("label")).write.parquet(labels_path)
-    labels = spark.read.parquet(labels_path)
 
-    for round_no in range(1, max_rounds + 1):
-        user_labels = edges.join(labels, "movieId").groupBy("userId").agg(F.min("label").alias("label"))
-        reached = edges.join(user_labels, "userId").groupBy("movieId").agg(F.min("label").alias("reached"))
-        stepped = labels.join(reached, "movieId", "left").select(
-            "movieId",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
-        )
-        # Pointer jumping: a movie also takes its label's label, which halves
-        # long chains each round (labels stay movie ids of the same component).
-        via = stepped.select(F.col("movieId").alias("via"), F.col("label").alias("via_label"))
-        updated = stepped.join(via, stepped["label"] == via["via"], "left").select(
-            "movieId",
-            F.least(F.col("label"), F.coalesce(F.col("via_label"), F.col("label"))).alias("label"),
-            (F.least(F.col("label"), F.coalesce(F.col("via_label"), F.col("label"))) < F.col("old")).alias("changed"),
-        )
-        path = f"{scratch}/labels-{round_no}"
-        updated.write.parquet(path)
-        written = spark.read.parquet(path)
-        labels = written.select("movieId", "label")
-        if written.where(F.col("changed")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+def _hand_on_smaller(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(least).distinct()
+
+
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of an edge; a component is named after its least node.
 
-    # Keep the final labels; the edge copy and earlier rounds are no longer read.
-    labels.write.parquet(f"{root}/labels")
-    labels = spark.read.parquet(f"{root}/labels")
+    ``edges`` has two columns of one orderable type.  Direction, repeats and
+    edges with a NULL end don't matter; an edge from a node to itself makes it
+    a component of its own unless other edges join it.
+    """
+    root, scratch = work_dir(spark, "components"), work_dir(spark, "components-rounds")
+    ends = edges.toDF("a", "b").where("a is not null and b is not null")
+    ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().write.parquet(f"{scratch}/0")
+    nodes = spark.read.parquet(f"{scratch}/0").selectExpr("explode(array(a, b)) AS node").distinct()
+    current, before, number = spark.read.parquet(f"{scratch}/0").where("a > b"), None, 0
+    while True:
+        number += 1
+        _hand_on_smaller(_hand_on_larger(current)).write.parquet(f"{scratch}/{number}")
+        current = spark.read.parquet(f"{scratch}/{number}")
+        # The edges are a fixed point exactly when all components are stars.
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    nodes.join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component")).write.parquet(f"{root}/nodes")
     discard_work_dir(spark, scratch)
+    return spark.read.parquet(f"{root}/nodes")
+
+
+def movie_components(spark: SparkSession, ratings: DataFrame) -> DataFrame:
+    """``movieId, component, component_movies`` for every non-NULL movie of ``ratings``.
 
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_movies"))
-    return labels.join(sizes, "label").select(
-        "movieId", F.col("label").alias("component"), "component_movies"
-    )
+    Two movies rated by one user are in one component; it is enough to tie each
+    of a user's movies to the least of them.
+    """
+    rated = ratings.where(F.col("movieId").isNotNull()).select("userId", "movieId")
+    least = rated.where(F.col("userId").isNotNull()).groupBy("userId").agg(F.min("movieId").alias("least"))
+    tied = rated.join(least, "userId").select("movieId", "least").distinct()
+    alone = rated.select("movieId", F.col("movieId").alias("least")).distinct()
+    found = connected_components(spark, tied.union(alone))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_movies"))
+    return found.join(sizes, "component").select(F.col("node").alias("movieId"), "component", "component_movies")
