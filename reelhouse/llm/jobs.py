@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import exact_dedup, jaccard_join, mixing, quality_rules, sentencepiece_bpe
+from reelhouse.llm import context_mixing, exact_dedup, jaccard_join, mixing, quality_classifier, quality_rules, sentencepiece_bpe
 
 #: DuckDB: groups of equal texts; the row with the largest id stays.
 EXACT_DUPLICATES_SQL = """
@@ -62,3 +62,25 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents whose three-word runs overlap by 90 % or more, as connected components."""
     return jaccard_join.link_documents(read_table(spark, tables_dir, "documents"), length=3, percent=90)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality probability for each document; a fifth of the ids is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _remainder("doc_id", 5) == 0
+    model = quality_classifier.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = quality_classifier.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of each document by word frequencies and by context mixing; a seventh of the ids is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = _remainder("doc_id", 7) == 2
+    scored = context_mixing.score_documents(docs, ~held_out)
+    return scored.withColumn("held_out", held_out)
+
+
+def _remainder(identifier: str, divisor: int) -> Column:
+    """Splits ids evenly and for good: the CRC-32 of the id as text, modulo ``divisor``."""
+    return F.crc32(F.col(identifier).cast("string")) % divisor
