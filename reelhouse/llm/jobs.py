@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import context_mixing, exact_dedup, jaccard_join, mixing, quality_classifier, quality_rules, sentencepiece_bpe
+from reelhouse.llm import context_mixing, exact_dedup, jaccard_join, mixing, page_text, quality_classifier, quality_rules, secret_scan, sentencepiece_bpe
 
 #: DuckDB: groups of equal texts; the row with the largest id stays.
 EXACT_DUPLICATES_SQL = """
@@ -84,3 +84,27 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _remainder(identifier: str, divisor: int) -> Column:
     """Splits ids evenly and for good: the CRC-32 of the id as text, modulo ``divisor``."""
     return F.crc32(F.col(identifier).cast("string")) % divisor
+
+
+def main_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in characters."""
+    return page_text.extract(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, spans and a digest of the secrets found in each document."""
+    found = secret_scan.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        *[F.size(_of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.FORMATS],
+        F.sha2(_listed(_of_kinds(*secret_scan.FORMATS)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
