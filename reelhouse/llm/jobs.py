@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import context_mixing, exact_dedup, jaccard_join, mixing, page_text, quality_classifier, quality_rules, secret_scan, sentencepiece_bpe
+from reelhouse.llm import context_mixing, exact_dedup, jaccard_join, mixing, page_text, quality_classifier, quality_rules, repeated_passages, secret_scan, sentencepiece_bpe
 
 #: DuckDB: groups of equal texts; the row with the largest id stays.
 EXACT_DUPLICATES_SQL = """
@@ -108,3 +108,8 @@ def _of_kinds(*kinds: str) -> Column:
 
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return repeated_passages.find_passages(read_table(spark, tables_dir, "documents"))
