@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["raw_movies", "raw_ratings", "raw_tags", "rating_changes", "rating_arrivals"]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -50,54 +46,3 @@ def odd() -> str:
 @pytest.fixture(params=["sf0.001", "odd"], scope="session")
 def tables_dir(request) -> str:
     return os.path.join(data_root(), request.param)
-
-
-def duck_connection(tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def normalise(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return round(value, 9)
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if hasattr(value, "item") and not isinstance(value, (str, bytes)):
-        return normalise(value.item())
-    return value
-
-
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(normalise(v) for v in r) for r in df.collect()]
-
-
-def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
-    con = duck_connection(tables_dir)
-    try:
-        return [tuple(normalise(v) for v in r) for r in con.execute(sql).fetchall()]
-    finally:
-        con.close()
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
-    if not ordered:
-        actual = sorted(actual, key=_key)
-        expected = sorted(expected, key=_key)
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for i, (a, e) in enumerate(zip(actual, expected)):
-        assert a == e, f"row {i}: {a!r} != {e!r}"

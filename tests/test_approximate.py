@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import duck_rows
+from table_checks import duck_rows
 from reelhouse.plans import report_jobs
 from reelhouse.plans.ranking_jobs import GENRE_PAIRS_SQL
 from reelhouse.plans.staging_jobs import STAGED_RATINGS_SQL

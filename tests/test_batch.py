@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from conftest import assert_same_rows, rows_of
+from table_checks import assert_same_rows, rows_of
 from reelhouse.plans import batch, exports
 from reelhouse.plans.ranking_jobs import top_movies
 from reelhouse.operators import staging

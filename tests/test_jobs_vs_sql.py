@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, rows_of
+from table_checks import assert_same_rows, duck_rows, rows_of
 from reelhouse.plans import batch, ranking_jobs, report_jobs, staging_jobs, table_jobs
 
 CASES = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +150,16 @@ def test_components_of_a_long_chain(spark):
     ratings = spark.createDataFrame(rows, RATINGS)
     got = {(r["component"], r["component_movies"]) for r in graph.movie_components(spark, ratings).collect()}
     assert got == {(1, 60)}
+
+
+def test_a_shuffled_chain_takes_few_rounds(spark, monkeypatch):
+    # Made-up chain of 3,000 movies in random order; each round writes one edge table.
+    order = list(range(3000))
+    random.Random(4).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a int, b int").coalesce(2)
+    rounds = []
+    step = graph._hand_on_larger
+    monkeypatch.setattr(graph, "_hand_on_larger", lambda frame: rounds.append(1) or step(frame))
+    found = graph.connected_components(spark, edges).collect()
+    assert {r["component"] for r in found} == {0} and len(found) == 3000
+    assert len(rounds) < 30

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import normalise
+from table_checks import normalise
 from reelhouse.operators import upsert
 from reelhouse.schemas import RATINGS
 from reelhouse.sources import tables
@@ -196,3 +196,16 @@ def test_empty_table_reads_as_no_rows_and_takes_an_upsert(spark, tmp_path):
     upsert.upsert_ratings(spark, path, _changes(spark, [(1, 1, 4.0, T1)]))
     assert _rows(spark, path) == _sorted([(1, 1, 4.0, T1)])
     assert tables.stored_bucket_count(spark, path) == tables.DEFAULT_BUCKETS
+
+
+def test_repeated_merges_keep_the_layout(spark, tmp_path):
+    rows = [(u, m, 3.0, T0) for u in range(40) for m in range(20)]
+    path = _table(spark, tmp_path, rows)
+    files = len(glob.glob(f"{path}/*/*.parquet"))
+    for n in range(3):
+        upsert.upsert_ratings(spark, path, _changes(spark, [(n, m, 1.0, T1) for m in range(20)]))
+    written = glob.glob(f"{path}/*/*.parquet")
+    assert len(written) == files
+    for file in written:
+        movies = [r["movieId"] for r in spark.read.parquet(file).collect()]
+        assert movies == sorted(movies)
