@@ -243,9 +243,9 @@ def _neighbourhoods(measured: DataFrame) -> DataFrame:
 def _filter_bits(nodes: DataFrame) -> np.ndarray:
     """A bit per hash value of a node, FILTER_BITS in all, whatever the number of nodes."""
     slots = nodes.select(F.pmod(F.col("node"), F.lit(FILTER_BITS)).alias("slot"))
-    found = slots.selectExpr("slot div 32 AS word", "shiftleft(1L, int(slot % 32)) AS bit").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = slots.selectExpr("slot div 32 AS word", "shiftleft(1L, int(slot % 32)) AS bit").groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 32, np.int64)
-    bits[found["word"].astype(np.int64)] = found["bits"]
+    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy()
     return bits
 
 

@@ -176,10 +176,10 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", identifier: str
 
     # The side that is broadcast has at most ``rows`` short rows.
     labelled = docs.select(F.col(identifier).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").select("label", "text")
-    found = labelled.mapInArrow(features, "label int, features array<double>").toPandas()
+    found = labelled.mapInArrow(features, "label int, features array<double>").toArrow()
     if not len(found):
         return QualityModel(vectors, fit_network(np.zeros((0, 3 * DIMENSIONS + 1)), np.zeros(0)))
-    x, y = np.array(found["features"].tolist()), found["label"].to_numpy()
+    x, y = found.column("features").combine_chunks().flatten().to_numpy().reshape(len(found), -1), found.column("label").to_numpy()
     order = np.lexsort([*x.T[:3], x[:, -1], y])  # the same fit however rows arrive
     return QualityModel(vectors, fit_network(x[order], y[order]))
 
