@@ -5,11 +5,14 @@ their sets' Jaccard distance is at most a radius; every such link counts, found
 exactly.
 
 In a collection nearly all documents are at distance 1 from each other, where
-distances to pivots tell nothing.  So the join has two steps:
-
-1.  Neighbourhoods.  Linked sets differ in few elements.  Cut into more classes
-    than that by hash, they agree in at least one class.  Sets that agree in a
-    class are tied together, and connected sets form a neighbourhood.
+distances to whole documents tell nothing.  So the join has two steps:
+
+1.  Neighbourhoods.  The smallest pivots are single runs: a set is nearest to
+    those that it holds.  In any fixed order of runs, linked sets have one in
+    common among the first few of each, as they differ in few.  Sets are copied
+    to the regions of these first runs, and sets that meet, with sizes that
+    allow a link, are tied together.  Runs known to be frequent come last in the
+    order, so that a passage that many texts quote ties few of them.
 2.  Within a neighbourhood distances do tell sets apart.  Pivots divide it into
     Voronoi regions, each set joining its nearest pivot's; sets that the
     triangle inequality leaves within the radius of a region's members are
@@ -22,7 +25,6 @@ Equal sets are merged before all this, so exact copies cost nothing here.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +38,9 @@ from reelhouse.session import materialise
 
 #: Bits of a run's hash that are kept beside the row number when sorting.
 _HASH_BITS = 48
-#: How often a set is cut into classes before an empty class counts as agreement.
-CUTS = 3
+#: Slots of the table of frequent runs, and the least occurrences that make one.
+FREQUENCY_SLOTS = 1 << 20
+LEAST_FREQUENT = 16
 #: Bits of the filter that names the sets of any neighbourhood; a fuller filter only passes more sets on.
 FILTER_BITS = 1 << 24
 #: Sets joined by counting all their overlaps at once.
@@ -85,67 +88,58 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def _level(sizes: np.ndarray, similarity: float) -> np.ndarray:
-    """Size bands a factor of 1 / similarity wide: linked sets lie in the same band or in neighbouring ones."""
-    return np.floor(np.log(np.maximum(sizes, 1)) / -math.log(similarity) + 1e-9).astype(np.int64)
-
+def first_runs(sets: Sets, chosen: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first runs of the chosen rows' sets, rare ones before frequent ones, and the row of each.
 
-def _class_counts(bands: np.ndarray, similarity: float) -> np.ndarray:
-    """For sets of a band and the one below: one more than the elements in which linked sets can differ."""
-    largest = np.exp((bands + 1) * -math.log(similarity)) + 1
-    return np.floor(2 * largest * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64) + 1
+    They are one more than a linked set can lack.
+    """
+    wanted = np.where(chosen & (sets.sizes > 0), sets.sizes + (-percent * sets.sizes) // 100 + 1, 0)
+    level = frequency[(sets.items % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)].astype(np.uint64)
+    ordered = np.sort(sets.rows.astype(np.uint64) << np.uint64(48) | level << np.uint64(43) | sets.items >> np.uint64(5))
+    early = np.arange(len(ordered)) - sets.ends[sets.rows] < wanted[sets.rows]
+    return ordered[early] & np.uint64((1 << 48) - 1), sets.rows[early]
 
 
-def class_signatures(sets: Sets, chosen: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of the chosen rows' classes, and the row of each; linked sets share at least one.
+def run_frequencies(docs: DataFrame, length: int) -> np.ndarray:
+    """The binary logarithm of how often frequent runs occur, by slot; 0 for all others.
 
-    Each set takes part in its own size band and, as a smaller partner, in the
-    next.  An empty class says nothing, so sets that have one are cut anew by
-    other hashes; only at the last cut do empty classes get signatures too.
+    Runs are counted where a batch of documents has them twice, which finds the
+    frequent ones.  The table only sets an order: links don't depend on it.
     """
-    signatures, owners = [], []
-    bands = _level(sets.sizes, similarity)
-    for step in (0, 1):
-        classes = _class_counts(bands + step, similarity)
-        active = chosen & (sets.sizes > 0)
-        for cut in range(CUTS):
-            first = np.zeros(len(classes) + 1, np.int64)
-            np.cumsum(np.where(active, classes, 0), out=first[1:])
-            taking_part = active[sets.rows]
-            items, rows = sets.items[taking_part], sets.rows[taking_part]
-            number = first[rows] + (scramble(items + np.uint64(cut)) % classes[rows].astype(np.uint64)).astype(np.int64)
-            sums = np.zeros(first[-1], np.uint64)
-            np.add.at(sums, number, scramble(items ^ np.uint64(0x5BD1E995)))
-            owner = np.repeat(np.arange(len(classes)), np.diff(first))
-            label = ((bands[owner] + step) * CUTS + cut) * 1_000_000_007 + np.arange(first[-1]) - first[owner]
-            empty = sums == 0
-            told = ~empty | (cut == CUTS - 1)
-            signatures.append(scramble(sums + scramble(label.astype(np.uint64)))[told])
-            owners.append(owner[told])
-            active = np.zeros(len(classes), bool)
-            active[owner[empty]] = True
-            if not active.any():
-                break
-    return np.concatenate(signatures), np.concatenate(owners)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = [Sets(texts, length).items for _, texts in text_slices([batch], "text")]
+            ordered = np.sort(np.concatenate(items)) if items else np.zeros(0, np.uint64)
+            starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
+            counts = np.diff(np.append(starts, len(ordered)))
+            yield pa.record_batch({"run": _signed(ordered[starts[counts > 1]]), "count": pa.array(counts[counts > 1].astype(np.int64))})
+
+    counted = docs.select("text").mapInArrow(count, "run bigint, count bigint").groupBy("run").agg(F.sum("count").alias("count"))
+    slots = counted.where(F.col("count") >= LEAST_FREQUENT).groupBy(F.pmod("run", F.lit(FREQUENCY_SLOTS)).alias("slot")).agg(F.max("count").alias("count"))
+    found = slots.toArrow()
+    table = np.zeros(FREQUENCY_SLOTS, np.uint8)
+    table[found.column("slot").to_numpy()] = np.minimum(np.log2(found.column("count").to_numpy()), 31)
+    return table
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many elements each left set shares with each right set."""
-    a, b = np.concatenate(left), np.concatenate(right)
-    a_rows = np.repeat(np.arange(len(left)), [len(x) for x in left])
-    b_rows = np.repeat(np.arange(len(right)), [len(x) for x in right])
-    shared = np.intersect1d(a, b)
+    """How many elements each left set shares with each right set (with itself, a set may count fewer)."""
+    both_sets = left if left is right else [*left, *right]
+    both = np.concatenate(both_sets)
+    rows = np.repeat(np.arange(len(both_sets)), [len(x) for x in both_sets])
+    order = np.argsort(both)
+    new = np.concatenate([[True], both[order][1:] != both[order][:-1]])[: len(order)]
+    again = np.zeros(len(order), bool)  # elements that only one set has say nothing
+    again[:-1] |= ~new[1:]
+    again[1:] |= ~new[1:]
+    rows, column = rows[order][again], np.cumsum(new[again]) - 1
     total = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, len(shared), 2048):
-        part = shared[start : start + 2048]
-        sides = []
-        for items, rows, n in ((a, a_rows, len(left)), (b, b_rows, len(right))):
-            at = np.minimum(np.searchsorted(part, items), len(part) - 1)
-            hit = part[at] == items
-            side = np.zeros((n, len(part)), np.float32)
-            side[rows[hit], at[hit]] = 1
-            sides.append(side)
-        total += sides[0] @ sides[1].T
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, [start, start + 2048])
+        side = np.zeros((len(both_sets), 2048), np.float32)
+        side[rows[a:b], column[a:b] - start] = 1
+        total += side[: len(left)] @ (side if left is right else side[len(left) :]).T
     return np.rint(total).astype(np.int64)
 
 
@@ -165,7 +159,8 @@ class Region:
         return i
 
     def link(self, left: np.ndarray, right: np.ndarray) -> None:
-        shared = _overlaps([self.sets[i] for i in left], [self.sets[i] for i in right])
+        sets = [self.sets[i] for i in left]
+        shared = _overlaps(sets, sets if left is right else [self.sets[i] for i in right])
         union = self.sizes[left][:, None] + self.sizes[right][None, :] - shared
         for i, j in zip(*np.nonzero(100 * shared >= self.percent * union), strict=True):
             a, b = self.find(left[i]), self.find(right[j])
@@ -187,18 +182,21 @@ class Region:
         regions = [members[near[:, q]] for q in range(len(pivots)) if (home == q).any()]
         if max(map(len, regions)) > 0.7 * len(members):  # pivots don't tell these sets apart
             for a in range(0, len(members), LEAF_SETS):
-                for b in range(a, len(members), LEAF_SETS):
-                    self.link(members[a : a + LEAF_SETS], members[b : b + LEAF_SETS])
+                block = members[a : a + LEAF_SETS]
+                self.link(block, block)
+                for b in range(a + LEAF_SETS, len(members), LEAF_SETS):
+                    self.link(block, members[b : b + LEAF_SETS])
             return
         for region in regions:
             self.join(region)
 
 
 def measure_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per document: ``id``, ``n_shingles``, its set's ``key`` and ``node`` (a part of the key), and ``signatures``.
+    """Per document: ``id``, ``n_shingles``, its set's ``key`` and ``node`` (a part of the key), and its ``first_runs``.
 
-    Signatures are given once per set and batch of rows, so copies add none.
+    The latter are given once per set and slice of rows, so copies add few.
     """
+    frequency = run_frequencies(docs, length)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
@@ -206,37 +204,38 @@ def measure_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
             keys = sets.keys()
             chosen = np.zeros(len(part), bool)
             chosen[np.unique(keys[:, 0], return_index=True)[1]] = True
-            signatures, owners = class_signatures(sets, chosen, percent / 100)
+            runs, owners = first_runs(sets, chosen, frequency, percent)
             ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(part)))]).astype(np.int32)
-            listed = pa.ListArray.from_arrays(pa.array(ends), _signed(signatures[np.argsort(owners, kind="stable")]))
+            listed = pa.ListArray.from_arrays(pa.array(ends), _signed(runs))
             named = [key.tobytes() if size else None for key, size in zip(keys, sets.sizes, strict=True)]
             columns = {"id": part.column("id"), "n_shingles": pa.array(sets.sizes), "key": pa.array(named, pa.binary()), "node": _signed(keys[:, 0])}
-            yield pa.record_batch(columns | {"signatures": listed})
+            yield pa.record_batch(columns | {"first_runs": listed})
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(measure, f"id {id_type}, n_shingles bigint, key binary, node bigint, signatures array<bigint>")
+    return docs.mapInArrow(measure, f"id {id_type}, n_shingles bigint, key binary, node bigint, first_runs array<bigint>")
 
 
-def _neighbourhoods(measured: DataFrame) -> DataFrame:
+def _neighbourhoods(measured: DataFrame, percent: int) -> DataFrame:
     """``node, component``: sets with those they may be linked to."""
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # the signature that the previous batch ended with, and its first node
+        last = None  # run, size and first node of the group that the previous batch ended with
         for batch in batches:
             if not len(batch):
                 continue
-            signatures, nodes = batch.column("signature").to_numpy(), batch.column("node").to_numpy()
-            starts = np.concatenate([[True], signatures[1:] != signatures[:-1]])
-            heads = nodes[np.flatnonzero(starts)]
-            if last and last[0] == signatures[0]:
-                heads[0] = last[1]
+            runs, sizes, nodes = (batch.column(name).to_numpy() for name in ("run", "size", "node"))
+            # By rising size, sets on both sides of a gap wider than the radius can't be linked.
+            starts = np.concatenate([[True], (runs[1:] != runs[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])])
+            heads = nodes[starts].copy()
+            if last and last[0] == runs[0] and 100 * last[1] >= percent * sizes[0]:
+                heads[0] = last[2]
             leaders = heads[np.cumsum(starts) - 1]
-            last = (signatures[-1], leaders[-1])
+            last = (runs[-1], sizes[-1], leaders[-1])
             pairs = np.unique(np.stack([nodes, leaders], axis=1)[nodes != leaders], axis=0)
             yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
-    signed = measured.select(F.explode("signatures").alias("signature"), "node")
-    ties = signed.repartition("signature").sortWithinPartitions("signature").mapInArrow(tie, "a bigint, b bigint")
+    met = measured.select(F.explode("first_runs").alias("run"), F.col("n_shingles").alias("size"), "node")
+    ties = met.repartition("run").sortWithinPartitions("run", "size").mapInArrow(tie, "a bigint, b bigint")
     return connected_components(measured.sparkSession, ties)
 
 
@@ -300,7 +299,7 @@ def link_documents(docs: DataFrame, text: str = "text", identifier: str = "doc_i
     spark = docs.sparkSession
     rows = docs.select(F.col(identifier).alias("id"), F.col(text).alias("text"))
     measured = materialise(spark, measure_sets(rows, length, percent), "jaccard-sets")
-    homes = _neighbourhoods(measured)
+    homes = _neighbourhoods(measured, percent)
     linked = connected_components(spark, _join_neighbourhoods(rows, homes, length, percent))
     least = measured.where("key is not null").groupBy("key").agg(F.min("id").alias("least"))
     named = least.join(linked, least["key"] == linked["node"], "left").select("key", "least", F.coalesce("component", "key").alias("group"))
