@@ -239,6 +239,33 @@ def latest_rating_per_key(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_history(ratings: DataFrame) -> DataFrame:
+    """Per ``(userId, movieId)``, every rating ever given and the period in which it held.
+
+    Only the times of rating count: repeated rows change nothing.  Of several
+    ratings at one instant the greatest counts.  A period begins where the
+    rating differs from the one before and ends where the next begins.
+    """
+    by_time = Window.partitionBy("userId", "movieId").orderBy("timestamp")
+    before = F.lag(F.struct("rating")).over(by_time)
+    return (
+        ratings.dropna(subset=["userId", "movieId", "timestamp"])
+        # One shuffle by key serves the aggregate and both windows.
+        .repartition("userId", "movieId")
+        .groupBy("userId", "movieId", "timestamp")
+        .agg(F.max("rating").alias("rating"))
+        .withColumn("same", before.eqNullSafe(F.struct("rating")))
+        .where(~F.col("same"))
+        .select(
+            "userId",
+            "movieId",
+            "rating",
+            F.col("timestamp").alias("valid_from"),
+            F.lead("timestamp").over(by_time).alias("valid_to"),
+        )
+    )
+
+
 def normalised_tags(tags: DataFrame) -> DataFrame:
     """Staged tags with the tag normalised; NULL or blank tags left out."""
     return tags.withColumn("tag", normalise_tag("tag")).where(F.col("tag").isNotNull())

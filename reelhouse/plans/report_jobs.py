@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import text
-from reelhouse.operators import analytics, staging
+from reelhouse.operators import analytics, similar_titles, staging
 from reelhouse.plans.ranking_jobs import GENRE_PAIRS_SQL, staged_movies, staged_ratings
 from reelhouse.plans.staging_jobs import STAGED_MOVIES_SQL, STAGED_RATINGS_SQL, STAGED_TAGS_SQL
 from reelhouse.sources.raw import read_raw_table
@@ -21,6 +21,17 @@ def staged_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.cast_tags(read_raw_table(spark, tables_dir, "raw_tags"))
 
 
+def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating that a user gave a movie, arrived files included, and the period in which it held."""
+    arrivals = staging.cast_ratings(read_raw_table(spark, tables_dir, "rating_arrivals"))
+    return analytics.rating_history(staged_ratings(spark, tables_dir).unionByName(arrivals))
+
+
+def likely_duplicate_movies(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
+    """Catalogue ids of one release year whose titles are nearly the same."""
+    return similar_titles.likely_duplicate_movies(staged_movies(spark, tables_dir), max_edits)
+
+
 def split_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per genre token of each staged movie, replacing ``genres``."""
     return text.split_genres(staged_movies(spark, tables_dir)).select("movieId", "title", "yearOfRelease", "genre")
@@ -253,3 +264,12 @@ SELECT movieId, CAST(year(timezone('UTC', "timestamp")) AS INTEGER) AS year,
        COUNT(*) AS num_ratings, AVG(rating) AS avg_rating
 FROM ({STAGED_RATINGS_SQL}) WHERE movieId IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2
 """
+
+RATING_HISTORY_SQL = f"""
+WITH r AS (SELECT userId, movieId, "timestamp" AS t, MAX(rating) AS rating
+           FROM ({STAGED_RATINGS_SQL} UNION ALL {STAGED_RATINGS_SQL.replace('FROM raw_ratings', 'FROM rating_arrivals')})
+           WHERE userId IS NOT NULL AND movieId IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2, 3),
+b AS (SELECT *, row_number() OVER k AS n, lag(rating) OVER k AS previous FROM r WINDOW k AS (PARTITION BY userId, movieId ORDER BY t))
+SELECT userId, movieId, rating, t AS valid_from, lead(t) OVER (PARTITION BY userId, movieId ORDER BY t) AS valid_to
+FROM b WHERE n = 1 OR rating IS DISTINCT FROM previous
+"""

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import split_genres as split_genres_rows
-from reelhouse.operators import ranking, staging, upsert
+from reelhouse.operators import erasure, ranking, staging, upsert
 from reelhouse.plans import exports
-from reelhouse.plans.ranking_jobs import RANK_MOVIES_SQL, TOP_MOVIES_SQL, sql_round_half_up
+from reelhouse.plans.ranking_jobs import RANK_MOVIES_SQL, TOP_MOVIES_SQL, sql_round_half_up, staged_ratings
 from reelhouse.plans.report_jobs import SPLIT_GENRES_SQL
-from reelhouse.plans.staging_jobs import STAGED_MOVIES_SQL, STAGED_RATINGS_SQL
+from reelhouse.plans.staging_jobs import STAGED_MOVIES_SQL, STAGED_RATINGS_SQL, STAGED_TAGS_SQL
 from reelhouse.schemas import RATINGS
 from reelhouse.session import work_dir
 from reelhouse.sources import tables
@@ -69,16 +69,40 @@ def upsert_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_set_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change rows per action (update, insert, null_key, conflict) before any merge."""
-    root = work_dir(spark, "change-set-impact")
-    stored = tables.read_ratings(spark, _stage_ratings(spark, tables_dir, root))
-    return upsert.classify_changes(stored, _changes(spark, tables_dir))
+    return upsert.classify_changes(staged_ratings(spark, tables_dir), _changes(spark, tables_dir))
 
 
 def lookup_ratings_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored ratings whose key appears in the change set, once per matching key row."""
-    root = work_dir(spark, "lookup")
-    stored = tables.read_ratings(spark, _stage_ratings(spark, tables_dir, root))
-    return upsert.lookup_ratings_by_key(stored, _changes(spark, tables_dir))
+    return upsert.lookup_ratings_by_key(staged_ratings(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def rebucket_ratings(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
+    """Appends the arrived ratings to the staged table, then rewrites it into ``buckets`` movie buckets.
+
+    The arrivals are appended with files of their own per arrival time, the
+    small files that the rewrite merges.
+    """
+    path = _stage_ratings(spark, tables_dir, work_dir(spark, "rebucket-ratings"))
+    arrivals = staging.cast_ratings(read_raw_table(spark, tables_dir, "rating_arrivals"), keep=["arrived_at"])
+    tables.append_ratings(arrivals.repartition(64, "arrived_at").drop("arrived_at"), path)
+    tables.rebucket_ratings(spark, path, buckets)
+    stored, found = tables.read_ratings_with_bucket(spark, path)
+    return stored.withColumnRenamed(tables.bucket_column(found), "movie_bucket")
+
+
+def erase_user_data(spark: SparkSession, tables_dir: str, user_ids: tuple[int, ...] = (1,)) -> DataFrame:
+    """Removes the given users from the staged ratings and tags and returns what both tables still hold."""
+    root = work_dir(spark, "erase-user-data")
+    ratings, tags = _stage_ratings(spark, tables_dir, root), f"{root}/tags"
+    tables.write_table(staging.cast_tags(read_raw_table(spark, tables_dir, "raw_tags")), tags)
+    erasure.erase_users(spark, ratings, tags, user_ids)
+    return (
+        tables.read_ratings(spark, ratings)
+        .withColumn("dataset", F.lit("ratings"))
+        .unionByName(tables.read_tags(spark, tags).withColumn("dataset", F.lit("tags")), allowMissingColumns=True)
+        .select("dataset", "userId", "movieId", "rating", "tag", "timestamp")
+    )
 
 
 def ranking_after_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,6 +214,20 @@ SELECT userId, movieId, rating, "timestamp" FROM rating_changes r
 WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.userId = r.userId AND s.movieId = r.movieId)
 """
 
+STAGED_ARRIVALS_SQL = STAGED_RATINGS_SQL.replace("FROM raw_ratings", "FROM rating_arrivals")
+
+REBUCKET_RATINGS_SQL = f"""
+SELECT *, COALESCE(((movieId % 64) + 64) % 64, -1)::INTEGER AS movie_bucket
+FROM ({STAGED_RATINGS_SQL} UNION ALL {STAGED_ARRIVALS_SQL})
+"""
+
+ERASE_USER_DATA_SQL = f"""
+SELECT 'ratings' AS dataset, userId, movieId, rating, NULL::VARCHAR AS tag, "timestamp"
+FROM ({STAGED_RATINGS_SQL}) WHERE userId IS DISTINCT FROM 1
+UNION ALL
+SELECT 'tags', userId, movieId, NULL::DOUBLE, tag, "timestamp" FROM ({STAGED_TAGS_SQL}) WHERE userId IS DISTINCT FROM 1
+"""
+
 LOOKUP_RATINGS_BY_KEY_SQL = f"""
 SELECT s.* FROM ({STAGED_RATINGS_SQL}) s JOIN rating_changes c ON s.userId = c.userId AND s.movieId = c.movieId
 """

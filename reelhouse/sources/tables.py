@@ -6,11 +6,18 @@ upsert touches only the buckets it needs.  The bucket column is named
 ``movie_bucket_<n>``: the count travels with the table itself and any later
 writer or reader recovers it from the schema.  NULL movie ids go to bucket -1
 (an ``isin`` over buckets would otherwise never select them).
+
+A job that changes a stored table first writes the new rows elsewhere, notes
+them beside the table, then writes them over it (:func:`rewrite_table`).  When
+it is stopped in between, the next such job finds the note and finishes first.
 """
 
 from __future__ import annotations
 
+import json
+import posixpath
 import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.schemas import MOVIES, RATINGS, TAGS
-from reelhouse.session import child_names
+from reelhouse.session import child_names, discard_work_dir, path_exists, work_dir
 
 DEFAULT_BUCKETS = 16
 NULL_BUCKET = -1
+#: When a stored row's file was delivered; the merge of landed files orders deliveries by it.
+DELIVERED_AT = T.StructField("delivered_at", T.TimestampType(), True)
 _BUCKET_COLUMN = re.compile(r"^movie_bucket_(\d+)$")
 
 
@@ -62,6 +71,7 @@ def write_bucketed_ratings(ratings: DataFrame, path: str, buckets: int = DEFAULT
     task.  Rows are sorted by movie within a file so Parquet row-group
     statistics can skip other movies of the same bucket.
     """
+    _note_rewrite(ratings.sparkSession, path, None)
     col = bucket_column(buckets)
     staged = (
         with_movie_bucket(ratings, buckets)
@@ -71,6 +81,76 @@ def write_bucketed_ratings(ratings: DataFrame, path: str, buckets: int = DEFAULT
     write_table(staged, path, [col])
 
 
+def append_ratings(ratings: DataFrame, path: str) -> None:
+    """Adds rows to the bucketed ratings table, in new files of their buckets."""
+    buckets = stored_bucket_count(ratings.sparkSession, path) or DEFAULT_BUCKETS
+    with_movie_bucket(ratings, buckets).write.mode("append").partitionBy(bucket_column(buckets)).parquet(path)
+
+
+def rebucket_ratings(spark: SparkSession, path: str, buckets: int) -> None:
+    """Replaces the ratings table by one with ``buckets`` movie buckets and few files in each.
+
+    Every row is kept, with its delivery time.  The new count is recorded in
+    the table's partition column, so later merges and lookups use it.
+    """
+    finish_interrupted_rewrite(spark, path)
+    stored, before = read_ratings_with_bucket(spark, path, [DELIVERED_AT])
+    scratch = work_dir(spark, "rebucket")
+    with_movie_bucket(stored.drop(bucket_column(before)), buckets).write.parquet(f"{scratch}/rows")
+    rewrite_table(spark, path, [f"{scratch}/rows"], bucket_column(buckets), whole=True)
+    discard_work_dir(spark, scratch)
+
+
+def rewrite_table(spark: SparkSession, path: str, parts: list[str], column: str | None = None, whole: bool = False) -> None:
+    """Writes the rows of the Parquet folders ``parts`` over the table, in the staged layout.
+
+    Only the buckets of ``column`` that occur in ``parts`` are replaced, or the
+    ``whole`` table.  Columns of ``parts`` whose names start with ``_`` are left out.
+    """
+    _note_rewrite(spark, path, {"parts": parts, "column": column, "whole": whole})
+    _write_parts(spark, path, parts, column, whole)
+    _note_rewrite(spark, path, None)
+
+
+def finish_interrupted_rewrite(spark: SparkSession, path: str) -> None:
+    """Completes a rewrite of the table that an earlier job noted but did not finish."""
+    note = _note_path(path)
+    if not path_exists(spark, note):
+        return
+    line = spark.read.text(note).first()
+    if line and (pending := json.loads(line[0])):
+        _write_parts(spark, path, **pending)
+        _note_rewrite(spark, path, None)
+
+
+def _note_path(path: str) -> str:
+    folder, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(folder, f"_{name}.rewrite")
+
+
+def _note_rewrite(spark: SparkSession, path: str, pending: dict | None) -> None:
+    # A table that was never rewritten has no note, and none is needed to say so.
+    if pending or path_exists(spark, _note_path(path)):
+        note = spark.range(0, 1, 1, 1).select(F.lit(json.dumps(pending)).alias("value"))
+        note.write.mode("overwrite").text(_note_path(path))
+
+
+def _write_parts(spark: SparkSession, path: str, parts: list[str], column: str | None, whole: bool) -> None:
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [spark.read.parquet(part) for part in parts])
+    rows = rows.select([name for name in rows.columns if not name.startswith("_")])
+    if column is None:
+        write_table(rows, path)
+        return
+    (
+        rows.hint("rebalance", column)
+        .sortWithinPartitions(column, "movieId")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+
+
 def write_ratings_by_movie(ratings: DataFrame, path: str) -> None:
     """Replaces the ratings table with one directory per distinct ``movieId``.
 

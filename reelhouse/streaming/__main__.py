@@ -3,6 +3,8 @@
     python -m reelhouse.streaming ingest  --dataset ratings --landing L --out O --checkpoint C
     python -m reelhouse.streaming merge   --landing L --table T --checkpoint C --rejects R
     python -m reelhouse.streaming stats   --landing L --out O --checkpoint C
+    python -m reelhouse.streaming top     --landing L --movies M --out O --checkpoint C
+    python -m reelhouse.streaming quarantine --landing L --out O --rejects R --checkpoint C
     python -m reelhouse.streaming hourly  --landing L --out O --checkpoint C
     python -m reelhouse.streaming dedupe  --landing L --out O --checkpoint C
     python -m reelhouse.streaming tags    --landing L --out O --checkpoint C
@@ -16,17 +18,19 @@ from __future__ import annotations
 import argparse
 
 from reelhouse.session import build_session
+from reelhouse.sources import tables
 from reelhouse.streaming import ingest, merge, stateful
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m reelhouse.streaming")
-    parser.add_argument("job", choices=["ingest", "merge", "stats", "hourly", "dedupe", "tags"])
+    parser.add_argument("job", choices=["ingest", "merge", "stats", "top", "hourly", "dedupe", "quarantine", "tags"])
     parser.add_argument("--dataset", choices=["movies", "ratings", "tags"], default="ratings")
     parser.add_argument("--landing", required=True, help="folder that receives the CSV files")
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--table", help="bucketed ratings table to merge into")
-    parser.add_argument("--rejects", help="folder for rows without a key")
+    parser.add_argument("--movies", help="staged movies table that the top ten is joined to")
+    parser.add_argument("--rejects", help="folder for rows without a key (merge) or that can't be typed (quarantine)")
     parser.add_argument("--checkpoint", required=True, help="shared checkpoint folder of this stream")
     parser.add_argument("--every", help="processing-time trigger, e.g. '5 minutes'")
     parser.add_argument("--max-files", type=int, help="at most this many landed files per micro-batch (ingest, merge)")
@@ -45,15 +49,22 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.landing, args.table, args.checkpoint, args.rejects, once, args.every, args.max_files
         )
     elif args.job == "stats":
-        query = stateful.start_movie_rating_stats(spark, args.landing, args.out, args.checkpoint, once)
+        query = stateful.start_movie_rating_stats(spark, args.landing, args.out, args.checkpoint, args.every)
     elif args.job == "hourly":
         query = stateful.start_hourly_rating_counts(
-            spark, args.landing, args.out, args.checkpoint, args.lateness_seconds, available_now=once
+            spark, args.landing, args.out, args.checkpoint, args.lateness_seconds, args.every
+        )
+    elif args.job == "top":
+        movies = tables.read_movies(spark, args.movies)
+        query = stateful.start_top_movies(spark, args.landing, movies, args.out, args.checkpoint, every=args.every)
+    elif args.job == "quarantine":
+        query = stateful.start_quarantine_ratings(
+            spark, args.landing, args.out, args.rejects, args.checkpoint, args.every
         )
     elif args.job == "dedupe":
-        query = stateful.start_dedupe_ratings(spark, args.landing, args.out, args.checkpoint, once)
+        query = stateful.start_dedupe_ratings(spark, args.landing, args.out, args.checkpoint, args.every)
     else:
-        query = stateful.start_tag_counts(spark, args.landing, args.out, args.checkpoint, once)
+        query = stateful.start_tag_counts(spark, args.landing, args.out, args.checkpoint, args.every)
     stateful.wait(query)
 
 

@@ -54,6 +54,7 @@ CASES = [
     (report_jobs.arrival_lateness_report, report_jobs.ARRIVAL_LATENESS_REPORT_SQL),
     (report_jobs.tag_genre_profile, report_jobs.TAG_GENRE_PROFILE_SQL),
     (report_jobs.rating_drift_per_movie, report_jobs.RATING_DRIFT_PER_MOVIE_SQL),
+    (report_jobs.rating_history, report_jobs.RATING_HISTORY_SQL),
 ]
 
 ORDERED_CASES = [
@@ -84,6 +85,8 @@ TABLE_CASES = [
     (table_jobs.filter_by_movie, table_jobs.FILTER_BY_MOVIE_SQL),
     (table_jobs.filter_ratings_on_date, table_jobs.FILTER_RATINGS_ON_DATE_SQL),
     (table_jobs.export_genres_parquet, table_jobs.EXPORT_GENRES_PARQUET_SQL),
+    (table_jobs.rebucket_ratings, table_jobs.REBUCKET_RATINGS_SQL),
+    (table_jobs.erase_user_data, table_jobs.ERASE_USER_DATA_SQL),
 ]
 
 
