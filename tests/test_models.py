@@ -122,11 +122,16 @@ def test_factor_clusters_cover_every_trained_movie(spark, sf001):
 
 
 def test_recommendations_match_brute_force(spark, sf001):
-    ratings = model_jobs.staged_ratings(spark, sf001)
+    # A made-up user whose only rating can't be learned from still gets recommendations.
+    odd_user = spark.createDataFrame([(900_001, 1, 9.1, T0)], RATINGS)
+    ratings = model_jobs.staged_ratings(spark, sf001).unionByName(odd_user)
     model = models.fit_rating_model(model_jobs._training(spark, sf001), max_iter=4)
     got = recommend.recommend_unrated(model, ratings, top=5, users_per_block=40, movies_per_block=30).collect()
 
     users = {r["id"]: r["features"] for r in model.factors.userFactors.collect()}
+    for row in ratings.select("userId").where("userId IS NOT NULL").distinct().collect():
+        users.setdefault(row[0], [0.0] * model.factors.rank)
+    assert 900_001 in {r["userId"] for r in got}
     movies = {r["id"]: r["features"] for r in model.factors.itemFactors.collect()}
     b_user = {r["userId"]: r["b_user"] for r in model.user_bias.collect()}
     b_movie = {r["movieId"]: r["b_movie"] for r in model.movie_bias.collect()}
