@@ -41,7 +41,7 @@ MAX_WORD_DISTANCE, WORD_SLACK = 0.45, 1.0
 MAX_OUTLIER_DISTANCE = 0.25
 #: Texts with fewer words are left to the repetition rules: their histograms say too little.
 MIN_WORDS_FOR_DISTANCE = 40
-#: A language needs this many words to have a reference of its own; the others share that of all documents.
+#: A language needs this many words to have a reference; documents of the others are left to the repetition rules.
 MIN_REFERENCE_WORDS = 2_000
 MAX_REFERENCES = 1_000
 
@@ -139,10 +139,11 @@ def _language_keys(part: pa.RecordBatch, column: str) -> list[str]:
 
 
 def _distances(counts: np.ndarray, keys: list[str], table: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's distance from its language's reference: by character classes, and by common words."""
-    reference = np.array([table.get(key, table["*"]) for key in keys])
+    """Each row's distance from its language's reference, 0 without one: by character classes, and by common words."""
+    known = np.array([key in table for key in keys], bool)
+    reference = np.array([table.get(key, np.zeros(_N_BINS)) for key in keys])
     cut = len(CLASSES)
-    return jensen_shannon(counts[:, :cut], reference[:, :cut]), jensen_shannon(counts[:, cut:], reference[:, cut:])
+    return tuple(np.where(known, jensen_shannon(counts[:, part], reference[:, part]), 0.0) for part in (slice(cut), slice(cut, None)))
 
 
 def _sum_histograms(docs: DataFrame, text: str, language: str, near: dict[str, np.ndarray] | None) -> dict[str, np.ndarray]:
@@ -163,14 +164,11 @@ def _sum_histograms(docs: DataFrame, text: str, language: str, near: dict[str, n
     words = F.aggregate(F.slice("counts", len(CLASSES) + 1, len(COMMON_WORDS) + 1), F.lit(0).cast("bigint"), lambda a, b: a + b)
     summed = seen.groupBy("language").agg(F.sum(words).alias("words"), F.array(*[F.sum(F.col("counts")[i]) for i in range(_N_BINS)]).alias("counts"))
     largest = summed.where(F.col("words") >= MIN_REFERENCE_WORDS).orderBy(F.desc("words"), "language").limit(MAX_REFERENCES)
-    table = {row["language"]: np.array(row["counts"], float) for row in largest.collect()}
-    if table:
-        table["*"] = np.sum(list(table.values()), axis=0)
-    return table
+    return {row["language"]: np.array(row["counts"], float) for row in largest.collect()}
 
 
 def language_references(docs: DataFrame, text: str = "text", language: str = "lang") -> dict[str, np.ndarray]:
-    """Histograms of a language's documents, per language, and of all together under ``"*"``.
+    """Histograms of a language's documents, per language; rows without a language count as one of their own.
 
     Every document is read, twice: the second time those far from the first
     sums, such as symbol soup, are left out, so they don't colour the
@@ -190,11 +188,11 @@ def measure(docs: DataFrame, references: dict[str, np.ndarray], text: str = "tex
     eight that occur more than once), ``class_distance`` and ``word_distance``
     (from the language's reference), ``base_failed`` (under 20 words, or over
     30 % of them repeated) and ``kept``.  Columns of these names in ``docs`` are
-    replaced.  Null texts count as empty and fail; a null or rare language is
-    compared with all documents together; texts under 40 words are not judged
-    by their distances, and longer ones get slack that shrinks with the root of
-    their length.  With no references (an empty or tiny table) only the
-    repetition rules decide.
+    replaced.  Null texts count as empty and fail; texts under 40 words are not
+    judged by their distances, and longer ones get slack that shrinks with the
+    root of their length.  For a language without a reference the distances are
+    0 and only the repetition rules decide: other languages, perhaps in another
+    script, say nothing about it.
     """
     docs = docs.drop(*MEASURES)
 

@@ -76,6 +76,13 @@ def test_symbol_soup_is_far_from_its_language(spark):
     assert {r.doc_id for r in quality_rules.keep_good(docs).select("doc_id").collect()} == set(range(59))
 
 
+def test_clean_text_of_a_rare_language_stays(spark):
+    prose = [" ".join(f"{w}{chr(97 + (i * i + i * j) % 26)}" if i % 3 else w for i, w in enumerate(SENTENCE.split() * 4)) for j in range(1, 60)]
+    russian = " ".join(f"{w}{chr(0x430 + i // 16)}" for i, w in enumerate("кошка сидела на ковре и смотрела на птицу в старом дереве у реки пока шёл дождь".split() * 4))
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(prose)] + [(100, russian, "ru")], "doc_id bigint, text string, lang string")
+    assert 100 in {r.doc_id for r in quality_rules.keep_good(docs).select("doc_id").collect()}
+
+
 def test_rules_keep_columns_and_take_empty_tables(odd_docs, no_docs):
     assert quality_rules.keep_good(odd_docs).columns == odd_docs.columns
     assert quality_rules.measure(no_docs, quality_rules.language_references(no_docs)).count() == 0
