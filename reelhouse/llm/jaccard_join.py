@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.text_arrays import Texts, scramble, sequence_hashes, text_slices
@@ -192,7 +192,7 @@ class Region:
 
 
 def measure_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per document: ``id``, ``n_shingles``, its set's ``key`` and ``node`` (a part of the key), and its ``first_runs``.
+    """Per document: ``id``, ``digest``, ``n_shingles``, its set's ``key`` and ``node`` (a part of the key), and its ``first_runs``.
 
     The latter are given once per set and slice of rows, so copies add few.
     """
@@ -208,11 +208,11 @@ def measure_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(part)))]).astype(np.int32)
             listed = pa.ListArray.from_arrays(pa.array(ends), _signed(runs))
             named = [key.tobytes() if size else None for key, size in zip(keys, sets.sizes, strict=True)]
-            columns = {"id": part.column("id"), "n_shingles": pa.array(sets.sizes), "key": pa.array(named, pa.binary()), "node": _signed(keys[:, 0])}
+            columns = {"id": part.column("id"), "digest": part.column("digest"), "n_shingles": pa.array(sets.sizes), "key": pa.array(named, pa.binary()), "node": _signed(keys[:, 0])}
             yield pa.record_batch(columns | {"first_runs": listed})
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(measure, f"id {id_type}, n_shingles bigint, key binary, node bigint, first_runs array<bigint>")
+    return docs.mapInArrow(measure, f"id {id_type}, digest binary, n_shingles bigint, key binary, node bigint, first_runs array<bigint>")
 
 
 def _neighbourhoods(measured: DataFrame, percent: int) -> DataFrame:
@@ -286,6 +286,24 @@ def _join_neighbourhoods(rows: DataFrame, homes: DataFrame, length: int, percent
     return dealt.groupBy("component", "pair").applyInArrow(join, "a binary, b binary").where("a != b")
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(F.col(text)))
+
+
+def _linked_rows(docs: DataFrame, text: str, identifier: str, length: int, percent: int) -> DataFrame:
+    """Per document: ``id``, ``digest`` of its text, ``n_shingles``, its component's key ``group`` (null without words) and ``component_id``."""
+    spark = docs.sparkSession
+    rows = docs.select(F.col(identifier).alias("id"), F.col(text).alias("text"), _digest(text).alias("digest"))
+    measured = materialise(spark, measure_sets(rows, length, percent), "jaccard-sets")
+    homes = _neighbourhoods(measured, percent)
+    linked = connected_components(spark, _join_neighbourhoods(rows, homes, length, percent))
+    least = measured.where("key is not null").groupBy("key").agg(F.min("id").alias("least"))
+    named = least.join(linked, least["key"] == linked["node"], "left").select("key", "least", F.coalesce("component", "key").alias("group"))
+    groups = named.groupBy("group").agg(F.min("least").alias("component_id"))
+    names = named.join(groups, "group").select(F.col("key").alias("of_key"), "group", "component_id")
+    return measured.join(names, F.col("key") == F.col("of_key"), "left").select("id", "digest", "n_shingles", "group", "component_id")
+
+
 def link_documents(docs: DataFrame, text: str = "text", identifier: str = "doc_id", length: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its id, ``n_shingles`` (runs of ``length`` words) and ``component_id``.
 
@@ -296,24 +314,28 @@ def link_documents(docs: DataFrame, text: str = "text", identifier: str = "doc_i
     id.  Null ids take part, and name a component only if it has no other.  A
     row that repeats an id keeps a row of its own.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(identifier).alias("id"), F.col(text).alias("text"))
-    measured = materialise(spark, measure_sets(rows, length, percent), "jaccard-sets")
-    homes = _neighbourhoods(measured, percent)
-    linked = connected_components(spark, _join_neighbourhoods(rows, homes, length, percent))
-    least = measured.where("key is not null").groupBy("key").agg(F.min("id").alias("least"))
-    named = least.join(linked, least["key"] == linked["node"], "left").select("key", "least", F.coalesce("component", "key").alias("group"))
-    groups = named.groupBy("group").agg(F.min("least").alias("component_id"))
-    names = named.join(groups, "group").select(F.col("key").alias("of_key"), "component_id")
-    found = measured.join(names, F.col("key") == F.col("of_key"), "left")
-    return found.select(F.col("id").alias(identifier), "n_shingles", F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
+    found = _linked_rows(docs, text, identifier, length, percent)
+    component = F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("component_id"))
+    return found.select(F.col("id").alias(identifier), "n_shingles", component.alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", identifier: str = "doc_id", length: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one row left per component: that of its least id.  Columns stay as they are.
 
-    Documents without words are all kept.
+    Rows are told apart by id and text, so null and repeated ids do no harm; a
+    null id stays only where its component has no other.  Documents without
+    words are all kept.
     """
-    found = link_documents(docs, text, identifier, length, percent)
-    gone = found.where(~F.col(identifier).eqNullSafe(F.col("component_id"))).select(F.col(identifier).alias("_gone")).distinct()
-    return docs.join(gone, F.col(identifier).eqNullSafe(F.col("_gone")), "left_anti")
+    found = _linked_rows(docs, text, identifier, length, percent).where("group is not null")
+    rows = found.groupBy("group", "id", "digest").agg(F.count("*").alias("copies"))
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")
+    best = rows.groupBy("group").agg(F.min(order).alias("best"))
+    stays = F.col("id").eqNullSafe(F.col("best.id")) & (F.col("digest") == F.col("best.digest"))
+    marked = rows.join(best, "group").select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), stays.alias("_stays"), "copies")
+    marked = materialise(docs.sparkSession, marked.where("not _stays or copies > 1").drop("copies"), "near-copies")
+    same = F.col(identifier).eqNullSafe(F.col("_id")) & (_digest(text) == F.col("_digest"))
+    others = docs.join(marked, same, "left_anti")
+    repeated = marked.where("_stays")
+    if repeated.isEmpty():
+        return others
+    return others.unionAll(docs.join(repeated, same, "left_semi").dropDuplicates([identifier, text]))

@@ -85,3 +85,13 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 2, 7, 8}
     assert jaccard_join.link_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_with_null_and_repeated_ids_are_told_apart(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(100))
+    rows = [(3, text("a"), 1), (None, text("a") + " end", 2), (None, text("b"), 3), (None, text("c"), 4), (None, text("c") + " end", 5)]
+    rows += [(5, text("d"), 6), (5, text("e"), 7), (4, text("e") + " end", 8), (6, text("f"), 9), (6, text("f") + " end", 10), (6, text("f"), 11)]
+    rows += [(7, text("g"), 12), (7, text("g"), 13)]
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string, key int").repartition(3)).collect()
+    groups = sorted((r.doc_id or 0, r.text.split("0")[0]) for r in kept)
+    assert groups == [(0, "b"), (0, "c"), (3, "a"), (4, "e"), (5, "d"), (6, "f"), (7, "g")]
