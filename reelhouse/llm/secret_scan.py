@@ -4,7 +4,9 @@ Formats alone miss passphrases and unusual keys.  So whatever stands where a
 credential is named ("pwd: ...", "passphrase is ...") is rated by how many
 guesses it would take: the cheapest way to cut the value into common words,
 dates, repeats, keyboard walks and plain characters, found by dynamic
-programming.  Values that are cheap to guess, such as "required", are no secrets.
+programming.  Common words are those of the texts themselves, by frequency, with
+credential values left out.  Values that are cheap to guess, such as "required",
+are no secrets.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.llm.text_arrays import Texts, text_slices, with_fields
+from reelhouse.llm.text_arrays import Texts, text_slices, texts_of, with_fields
 
 _EITHER_CASE = re.ASCII | re.IGNORECASE
 #: Formats by kind, and how long the last group, or else the match, has to be.
@@ -42,7 +45,12 @@ COMMON_PARTS = (
     "spring summer autumn winter january february march april may june july august september october november december"
 ).split()
 _RANKS = {word: rank + 1 for rank, word in enumerate(COMMON_PARTS)}
-_LONGEST_PART = max(map(len, COMMON_PARTS))
+#: Words of the texts that count as common.
+VOCABULARY = 1 << 17
+#: Their ranks start here: who guesses has a dictionary, however few words the texts have.
+FIRST_RANK = 1000
+#: Letters that a common word has at most.
+_LONGEST_PART = 24
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/.](?:0[1-9]|1[0-2])[-/.](?:19|20)\d\d")
 _KEYS = {key: (row, place + row / 2) for row, keys in enumerate(("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")) for place, key in enumerate(keys)}
 _PER_CHARACTER, _PER_PART = 1.0, 0.5
@@ -56,7 +64,7 @@ def _beside(a: str, b: str) -> bool:
     return abs(row - other_row) <= 1 and abs(place - other_place) <= 1
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, ranks: dict[str, int] = _RANKS) -> float:
     """The logarithm, to base 10, of the guesses that the cheapest cut of ``value`` into parts takes."""
     small = value.lower()
     n = len(value)
@@ -69,7 +77,7 @@ def guess_cost(value: str) -> float:
             walk = walk + 1 if _beside(small[end - 1], small[end - 2]) else 1
         choices = [best[end - 1] + _PER_CHARACTER]
         for length in range(3, min(_LONGEST_PART, end) + 1):
-            rank = _RANKS.get(small[end - length : end])
+            rank = ranks.get(small[end - length : end])
             if rank:
                 upper = 0.0 if value[end - length : end] == small[end - length : end] else 0.3
                 choices.append(best[end - length] + math.log10(rank + 1) + upper + _PER_PART)
@@ -93,17 +101,45 @@ def find_formats(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
-def find_guarded(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+def find_guarded(text: str, known: list[tuple[int, int, str]], ranks: dict[str, int] = _RANKS) -> list[tuple[int, int, str]]:
     """Values in the place of a credential that are hard to guess and not among the ``known`` spans."""
     found = []
     for match in _CREDENTIAL.finditer(text):
         start, end = match.span(1)
         free = all(end <= a or start >= b for a, b, _ in known)
-        if free and re.search(r"[0-9\W_]", match[1][:-1]) and guess_cost(match[1].rstrip(".!?:)")) >= LEAST_GUESSES:
+        if free and guess_cost(match[1].rstrip(".!?:)"), ranks) >= LEAST_GUESSES:
             found.append((start, start + len(match[1].rstrip(".!?:)")), GUESS))
     return found
 
 
+def _is_named(small: str) -> bool:
+    return any(hint in small for hint in _HINTS)
+
+
+_IS_LETTER = np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
+
+
+def word_ranks(docs: DataFrame, text: str = "text") -> dict[str, int]:
+    """Common words by rank: the fixed ones, then those of the texts by frequency, without values in the place of a credential."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _ in text_slices(batches, text):
+            values = [value or "" for value in part.column(text).to_pylist()]
+            texts = texts_of(pa.array([_CREDENTIAL.sub(" ", value) if _is_named(value.lower()) else value for value in values], pa.string())).lower()
+            starts, ends, _ = texts.spans(_IS_LETTER[texts.data])
+            fits = (ends - starts >= 3) & (ends - starts <= 4 * _LONGEST_PART)
+            starts, ends = starts[fits], ends[fits]
+            _, first, counts = np.unique(texts.span_hashes(starts, ends), return_index=True, return_counts=True)
+            words = [texts.data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts[first], ends[first], strict=True)]
+            yield pa.record_batch({"word": pa.array(words, pa.string()), "count": pa.array(counts)})
+
+    counted = docs.select(text).mapInArrow(count, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+    ranks = dict(_RANKS)
+    for rank, row in enumerate(counted.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect(), FIRST_RANK):
+        ranks.setdefault(row["word"].lower(), rank)
+    return ranks
+
+
 _IS_HEX = np.isin(np.arange(256), list(b"0123456789abcdef"))
 
 
@@ -121,6 +157,7 @@ def scan(docs: DataFrame, text: str = "text", column: str = "secrets") -> DataFr
     replaced.
     """
     docs = docs.drop(column)
+    ranks = word_ranks(docs, text)
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,9 +167,9 @@ def scan(docs: DataFrame, text: str = "text", column: str = "secrets") -> DataFr
             for value, hexed in zip(part.column(text).to_pylist(), long_hex, strict=True):
                 value = value or ""
                 small = value.lower()
-                named = any(hint in small for hint in _HINTS)
+                named = _is_named(small)
                 formats = find_formats(value) if hexed or named or "AKIA" in value else []
-                spans = formats + (find_guarded(value, formats) if named else [])
+                spans = formats + (find_guarded(value, formats, ranks) if named else [])
                 found.append([{"start": a, "end": b, "kind": kind} for a, b, kind in sorted(spans, key=lambda s: s[0])])
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(span))], names=[*part.schema.names, column])
 
