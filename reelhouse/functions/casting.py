@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # ASCII white space that is stripped from both ends of a field.
 _WS = r"[ \t\n\r\f\x0B]*"
 
-# An integer: optional sign and ASCII digits, optionally '.' and more digits.
-INTEGER_PATTERN = rf"^{_WS}([+-]?[0-9]+)(?:\.[0-9]*)?{_WS}$"
+# An integer: optional sign and ASCII digits, optionally '.' and more digits ('12.' is none).
+INTEGER_PATTERN = rf"^{_WS}([+-]?[0-9]+)(?:\.[0-9]+)?{_WS}$"
 # A decimal number: optional sign, digits, optional '.' and fraction ('4.' too).
 DECIMAL_PATTERN = rf"^{_WS}([+-]?[0-9]+(?:\.[0-9]*)?){_WS}$"
 
@@ -52,8 +52,8 @@ def timestamp_from_seconds(seconds: Column | str) -> Column:
 def parse_int(c: Column | str) -> Column:
     """Text to a 32-bit int: trimmed integer part, NULL if malformed or overflowing.
 
-    ``' 12 '`` and ``'12.7'`` give 12; ``'#12'``, ``'.5'``, ``''`` and values
-    beyond the int range give NULL.
+    ``' 12 '`` and ``'12.7'`` give 12; ``'#12'``, ``'12.'``, ``'.5'``, ``''`` and
+    values beyond the int range give NULL.
     """
     digits = F.regexp_extract(_col(c), INTEGER_PATTERN, 1)
     return F.nullif(digits, F.lit("")).try_cast("int")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.casting import DECIMAL_PATTERN, INTEGER_PATTERN, MAX_EPOCH_SECOND, MIN_EPOCH_SECOND
+from reelhouse.functions.casting import MAX_EPOCH_SECOND, MIN_EPOCH_SECOND
 from reelhouse.functions.casting import epoch_to_timestamp as epoch_to_timestamp_col
 from reelhouse.functions.casting import is_missing_text, parse_int, parse_rating
 from reelhouse.functions.years import FIRST_DIGITS_PATTERN, PARENTHESISED_YEAR_PATTERN
@@ -27,16 +27,27 @@ from reelhouse.sources import tables
 from reelhouse.sources.raw import read_raw_table
 
 
+# The statements say the typing rules in their own words, so that they can catch a wrong pattern in the library.
+def _sql_trimmed(c: str) -> str:
+    return f"trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
+def _sql_whole_part(c: str, type_name: str) -> str:
+    text = _sql_trimmed(c)
+    return f"CASE WHEN regexp_full_match({text}, '[-+]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(split_part({text}, '.', 1) AS {type_name}) END"
+
+
 def _sql_int(c: str) -> str:
-    return f"TRY_CAST(NULLIF(regexp_extract({c}, '{INTEGER_PATTERN}', 1), '') AS INTEGER)"
+    return _sql_whole_part(c, "INTEGER")
 
 
 def _sql_rating(c: str) -> str:
-    return f"TRY_CAST(NULLIF(regexp_extract({c}, '{DECIMAL_PATTERN}', 1), '') AS DOUBLE)"
+    text = _sql_trimmed(c)
+    return f"CASE WHEN regexp_full_match({text}, '[-+]?[0-9]+([.][0-9]*)?') THEN TRY_CAST(rtrim({text}, '.') AS DOUBLE) END"
 
 
 def _sql_epoch(c: str) -> str:
-    secs = f"TRY_CAST(NULLIF(regexp_extract({c}, '{INTEGER_PATTERN}', 1), '') AS BIGINT)"
+    secs = f"({_sql_whole_part(c, 'BIGINT')})"
     return (
         f"CASE WHEN {secs} BETWEEN {MIN_EPOCH_SECOND} AND {MAX_EPOCH_SECOND} "
         f"THEN to_timestamp({secs}) END"

@@ -6,18 +6,16 @@ import datetime as dt
 import math
 import os
 
-TABLES = ["raw_movies", "raw_ratings", "raw_tags", "rating_changes", "rating_arrivals"]
-
 
 def duck_connection(tables_dir: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(tables_dir)):
+        name, extension = os.path.splitext(file)
+        if extension == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, file)}')")
     return con
 
 

@@ -35,6 +35,8 @@ INT_CASES = [
     ("#12", None),
     ("m12", None),
     (".5", None),
+    ("12.", None),
+    (" 12. ", None),
     ("", None),
     ("1 2", None),
     ("１２", None),  # full-width digits are not ASCII digits
@@ -87,6 +89,7 @@ EPOCH_CASES = [
     (" 1234", 1234),
     ("1234.0", 1234),
     ("1234.9", 1234),
+    ("1234.", None),
     ("-1", -1),
     ("1635643800", 1635643800),  # inside the repeated autumn hour of Europe/London
     ("253402300799", 253402300799),
