@@ -13,7 +13,7 @@ Design rules used throughout:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import normalise_tag, split_genres
@@ -346,6 +346,38 @@ def rating_drift_per_movie(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_cube(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Rating rows and mean rating by genre, year and month (UTC), with every subtotal.
+
+    ``all_genres``, ``all_years`` and ``all_months`` tell totals from ordinary
+    NULL groups: movies without a genre, ratings without a time.  A rating
+    counts under each genre of its movie, but once where genres are totalled.
+    Ratings are added up per movie and month before they meet the genres.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / F.lit(86400)).cast("int"))
+    monthly = ratings.groupBy("movieId", F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("rating").alias("rated"), F.sum("rating").alias("rating_sum")
+    )
+
+    def totals(grouped: GroupedData, genre: Column, all_genres: bool) -> DataFrame:
+        sums = grouped.agg(
+            F.grouping("year").cast("boolean").alias("all_years"),
+            F.grouping("month").cast("boolean").alias("all_months"),
+            F.sum("rows").alias("num_ratings"),
+            (F.sum("rating_sum") / F.nullif(F.sum("rated"), F.lit(0))).alias("avg_rating"),
+        )
+        return sums.select(
+            genre.alias("genre"), "year", "month", F.lit(all_genres).alias("all_genres"), "all_years", "all_months", "num_ratings", "avg_rating"
+        )
+
+    by_genre = monthly.join(genre_pairs(movies), "movieId", "left").groupingSets(
+        [["genre", "year", "month"], ["genre", "year"], ["genre", "month"], ["genre"]], "genre", "year", "month"
+    )
+    return totals(by_genre, F.col("genre"), False).union(
+        totals(monthly.cube("year", "month"), F.lit(None).cast("string"), True)
+    )
+
+
 def row_and_key_counts(frame: DataFrame, key: str) -> DataFrame:
     """One row: ``num_rows`` and ``num_keys``, the distinct values of ``key`` with NULL counted as one.
 
