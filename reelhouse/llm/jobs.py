@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import context_mixing, exact_dedup, jaccard_join, mixing, page_text, quality_classifier, quality_rules, repeated_passages, secret_scan, sentencepiece_bpe
+from reelhouse.llm import context_mixing, exact_dedup, jaccard_join, mixing, page_text, quality_classifier, quality_rules, repeated_passages, secret_scan, sentencepiece_bpe, url_rules
 
 #: DuckDB: groups of equal texts; the row with the largest id stays.
 EXACT_DUPLICATES_SQL = """
@@ -20,6 +20,14 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
+#: Which web pages to take: no .net hosts but English pages of example.net, no German pages of example.com.
+PAGE_RULES = (
+    url_rules.Rule("block", "net"),
+    url_rules.Rule("allow", "example.net", "/en/"),
+    url_rules.Rule("block", "example.com", "/de/"),
+    url_rules.Rule("allow", "org", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -113,3 +121,21 @@ def _listed(spans: Column) -> Column:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return repeated_passages.find_passages(read_table(spark, tables_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page is taken, and the rule that decides."""
+    return url_rules.judge(read_table(spark, tables_dir, "pages").select("page_id", "url"), PAGE_RULES).drop("url")
+
+
+#: DuckDB: the longest of the page rules that fits each url decides.
+PAGE_VERDICTS_SQL = """
+WITH u AS (SELECT page_id, CASE WHEN contains(url, '://') THEN substr(url, position('://' IN url) + 3) ELSE '' END AS rest FROM pages),
+p AS (SELECT page_id, translate(regexp_extract(rest, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+             regexp_extract(rest, '^[^/?#]*([^?#]*)', 1) AS path FROM u),
+r AS (SELECT *, CASE WHEN ('.' || host) LIKE '%.example.net' AND path LIKE '/en/%' THEN 'example.net/en/'
+                     WHEN ('.' || host) LIKE '%.example.com' AND path LIKE '/de/%' THEN 'example.com/de/'
+                     WHEN ('.' || host) LIKE '%.org' AND path LIKE '/fr/%' THEN 'org/fr/'
+                     WHEN ('.' || host) LIKE '%.net' AND path LIKE '/%' THEN 'net/' END AS rule FROM p)
+SELECT page_id, host, path, rule, CASE WHEN rule IN ('net/', 'example.com/de/') THEN 'block' ELSE 'allow' END AS verdict FROM r
+"""
