@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import context_mixing, exact_dedup, jaccard_join, mixing, page_text, quality_classifier, quality_rules, repeated_passages, secret_scan, sentencepiece_bpe, url_rules
+from reelhouse.llm import context_mixing, exact_dedup, jaccard_join, mixing, page_text, quality_classifier, quality_rules, ranked_search, repeated_passages, secret_scan, sentencepiece_bpe, url_rules
+from reelhouse.session import work_dir
 
 #: DuckDB: groups of equal texts; the row with the largest id stays.
 EXACT_DUPLICATES_SQL = """
@@ -128,6 +129,13 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_rules.judge(read_table(spark, tables_dir, "pages").select("page_id", "url"), PAGE_RULES).drop("url")
 
 
+def ranked_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty best documents for each benchmark item, to see where its text has leaked."""
+    path = f"{work_dir(spark, 'ranked-search')}/index"
+    ranked_search.store_index(read_table(spark, tables_dir, "documents"), path)
+    return ranked_search.search(spark, path, read_table(spark, tables_dir, "benchmark"), "item_id")
+
+
 #: DuckDB: the longest of the page rules that fits each url decides.
 PAGE_VERDICTS_SQL = """
 WITH u AS (SELECT page_id, CASE WHEN contains(url, '://') THEN substr(url, position('://' IN url) + 3) ELSE '' END AS rest FROM pages),
