@@ -228,7 +228,8 @@ def _search_part(spark: SparkSession, path: str, searches: list, id_field: T.Str
 
     lists, pairs = spark.read.parquet(f"{path}/lists"), spark.read.parquet(f"{path}/pairs")
     collection = _collection(lists)
-    terms = spark.createDataFrame([(term,) for term in set().union(*wanted)], "term bigint")
+    # Already held here whole, and bounded by SEARCHES_AT_ONCE, so tasks get it without a shuffle of the lists.
+    terms = F.broadcast(spark.createDataFrame([(term,) for term in set().union(*wanted)], "term bigint"))
     matching = lists.join(terms, "term", "left_semi")
     holders = matching.groupBy("term").agg(F.sum("holders").alias("holders")).collect()
     weights = {row.term: collection.weight(row.holders) for row in holders}
