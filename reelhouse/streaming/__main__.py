@@ -8,6 +8,7 @@
     python -m reelhouse.streaming hourly  --landing L --out O --checkpoint C
     python -m reelhouse.streaming dedupe  --landing L --out O --checkpoint C
     python -m reelhouse.streaming tags    --landing L --out O --checkpoint C
+    python -m reelhouse.streaming tagged  --landing L --tags-landing L2 --out O --checkpoint C
 
 Without ``--every`` a job reads every file landed so far and stops (for a
 scheduler); with ``--every "5 minutes"`` it keeps running on that trigger.
@@ -19,14 +20,15 @@ import argparse
 
 from reelhouse.session import build_session
 from reelhouse.sources import tables
-from reelhouse.streaming import ingest, merge, stateful
+from reelhouse.streaming import ingest, merge, stateful, tagged_ratings
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m reelhouse.streaming")
-    parser.add_argument("job", choices=["ingest", "merge", "stats", "top", "hourly", "dedupe", "quarantine", "tags"])
+    parser.add_argument("job", choices=["ingest", "merge", "stats", "top", "hourly", "dedupe", "quarantine", "tags", "tagged"])
     parser.add_argument("--dataset", choices=["movies", "ratings", "tags"], default="ratings")
     parser.add_argument("--landing", required=True, help="folder that receives the CSV files")
+    parser.add_argument("--tags-landing", help="folder that receives the tag files to match with ratings")
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--table", help="bucketed ratings table to merge into")
     parser.add_argument("--movies", help="staged movies table that the top ten is joined to")
@@ -34,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True, help="shared checkpoint folder of this stream")
     parser.add_argument("--every", help="processing-time trigger, e.g. '5 minutes'")
     parser.add_argument("--max-files", type=int, help="at most this many landed files per micro-batch (ingest, merge)")
-    parser.add_argument("--lateness-seconds", type=int, default=86400, help="watermark delay of the hourly counts")
+    parser.add_argument("--lateness-seconds", type=int, default=86400, help="how late rows may come (hourly, tagged)")
     args = parser.parse_args(argv)
 
     spark = build_session(f"reelhouse-{args.job}")
@@ -61,6 +63,10 @@ def main(argv: list[str] | None = None) -> None:
         query = stateful.start_quarantine_ratings(
             spark, args.landing, args.out, args.rejects, args.checkpoint, args.every
         )
+    elif args.job == "tagged":
+        query = tagged_ratings.start_tagged_ratings(
+            spark, args.tags_landing, args.landing, args.out, args.checkpoint, lateness_seconds=args.lateness_seconds, every=args.every
+        )
     elif args.job == "dedupe":
         query = stateful.start_dedupe_ratings(spark, args.landing, args.out, args.checkpoint, args.every)
     else:
