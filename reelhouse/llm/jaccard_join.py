@@ -152,19 +152,29 @@ class Region:
         self.percent = percent
         self.leader = np.arange(len(sets))
 
-    def find(self, i: int) -> int:
-        while self.leader[i] != i:
-            self.leader[i] = self.leader[self.leader[i]]
-            i = self.leader[i]
-        return i
+    def roots(self) -> np.ndarray:
+        """Each set's leader, with all ways to it shortened."""
+        while ((further := self.leader[self.leader]) != self.leader).any():
+            self.leader = further
+        return self.leader
 
     def link(self, left: np.ndarray, right: np.ndarray) -> None:
         sets = [self.sets[i] for i in left]
         shared = _overlaps(sets, sets if left is right else [self.sets[i] for i in right])
         union = self.sizes[left][:, None] + self.sizes[right][None, :] - shared
-        for i, j in zip(*np.nonzero(100 * shared >= self.percent * union), strict=True):
-            a, b = self.find(left[i]), self.find(right[j])
-            self.leader[max(a, b)] = min(a, b)
+        linked = 100 * shared >= self.percent * union
+        if left is right:
+            np.fill_diagonal(linked, True)
+        # Every set takes over the least leader among those it is linked to, until nothing changes.
+        while True:
+            roots = self.roots()
+            of_left, of_right = roots[left], roots[right]
+            to_left = np.where(linked, of_right[None, :], len(roots)).min(axis=1, initial=len(roots))
+            to_right = np.where(linked, of_left[:, None], len(roots)).min(axis=0, initial=len(roots))
+            old, new = np.concatenate([of_left, of_right]), np.concatenate([to_left, to_right])
+            if (new >= old).all():
+                return
+            np.minimum.at(self.leader, old, new)
 
     def join(self, members: np.ndarray) -> None:
         """Links all pairs of members within the radius."""
@@ -249,41 +259,46 @@ def _filter_bits(nodes: DataFrame) -> np.ndarray:
 
 
 def _join_neighbourhoods(rows: DataFrame, homes: DataFrame, length: int, percent: int) -> DataFrame:
-    """``a, b``: keys of linked sets, enough to connect all that are linked."""
-    bits = _filter_bits(homes)
+    """``a, b``: keys of linked sets, enough to connect all that are linked.
+
+    The texts of the sets move once, to the pairs of blocks that they take part
+    in.  A text is a good deal shorter than the list of its runs.
+    """
+    spark, bits = rows.sparkSession, _filter_bits(homes)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches, "text"):
+        for part, texts in text_slices(batches, "text"):
             sets = Sets(texts, length)
             keys = sets.keys()
             slots = np.ascontiguousarray(keys[:, 0]).view(np.int64) % FILTER_BITS
             _, first = np.unique(keys, axis=0, return_index=True)
             wanted = first[(bits[slots[first] // 32] >> (slots[first] % 32) & 1 == 1) & (sets.sizes[first] > 0)]
-            items = [sets.items[sets.ends[i] : sets.ends[i + 1]].astype(np.int64) for i in wanted]
-            yield pa.record_batch(
-                {
-                    "node": _signed(keys[wanted, 0]),
-                    "key": pa.array([keys[i].tobytes() for i in wanted], pa.binary()),
-                    "items": pa.array(items, pa.list_(pa.int64())),
-                }
-            )
+            named = pa.array([keys[i].tobytes() for i in wanted], pa.binary())
+            yield pa.record_batch({"node": _signed(keys[wanted, 0]), "key": named, "text": part.column("text").take(pa.array(wanted))})
 
     sizes = homes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    placed = rows.select("text").mapInArrow(collect, "node bigint, key binary, items array<bigint>").join(homes, "node").join(sizes, "component")
+    # Written, so that Spark knows its size and moves this small table, not the texts, wherever that is possible.
+    places = materialise(spark, homes.join(sizes, "component").select("node", "component", "blocks"), "jaccard-places")
+    placed = rows.select("text").mapInArrow(collect, "node bigint, key binary, text string").join(places, "node")
     # A set of block i takes part in the pairs (i, j) and (j, i) with every block j.
     block = F.pmod(F.col("node"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least(j, block).alias("i"), F.greatest(j, block).alias("j")))
-    dealt = placed.select("component", "key", "items", F.explode(others).alias("pair"))
+    dealt = placed.select("component", "key", "text", F.explode(others).alias("pair")).repartition("component", "pair")
+    # Texts with equal sets come from many slices; one is enough.
+    single = dealt.groupBy("component", "pair", "key").agg(F.first("text").alias("text"))
 
     def join(table: pa.Table) -> pa.Table:
-        held = {key: items for key, items in zip(table.column("key").to_pylist(), table.column("items").combine_chunks(), strict=True)}
-        keys = sorted(held)
-        region = Region([held[key].values.to_numpy() for key in keys], percent)
+        keys, held = [], []
+        for part, texts in text_slices(table.to_batches(), "text"):
+            sets = Sets(texts, length)
+            keys += part.column("key").to_pylist()
+            held += np.split(sets.items, sets.ends[1:-1])
+        region = Region(held, percent)
         region.join(np.arange(len(keys)))
-        leaders = [keys[region.find(i)] for i in range(len(keys))]
+        leaders = [keys[i] for i in region.roots()]
         return pa.table({"a": pa.array(keys, pa.binary()), "b": pa.array(leaders, pa.binary())})
 
-    return dealt.groupBy("component", "pair").applyInArrow(join, "a binary, b binary").where("a != b")
+    return single.groupBy("component", "pair").applyInArrow(join, "a binary, b binary").where("a != b")
 
 
 def _digest(text: str) -> Column:
@@ -331,11 +346,15 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", identifier: str =
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")
     best = rows.groupBy("group").agg(F.min(order).alias("best"))
     stays = F.col("id").eqNullSafe(F.col("best.id")) & (F.col("digest") == F.col("best.digest"))
-    marked = rows.join(best, "group").select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), stays.alias("_stays"), "copies")
-    marked = materialise(docs.sparkSession, marked.where("not _stays or copies > 1").drop("copies"), "near-copies")
-    same = F.col(identifier).eqNullSafe(F.col("_id")) & (_digest(text) == F.col("_digest"))
-    others = docs.join(marked, same, "left_anti")
-    repeated = marked.where("_stays")
+    prefix = "_"  # longer than any in the table, so that no name clashes
+    while any(name.startswith(prefix) for name in docs.columns):
+        prefix += "_"
+    row_id, row_digest = f"{prefix}id", f"{prefix}digest"
+    marked = rows.join(best, "group").select(F.col("id").alias(row_id), F.col("digest").alias(row_digest), stays.alias("stays"), "copies")
+    marked = materialise(docs.sparkSession, marked.where("not stays or copies > 1").drop("copies"), "near-copies")
+    same = F.col(identifier).eqNullSafe(F.col(row_id)) & (_digest(text) == F.col(row_digest))
+    others = docs.join(marked.drop("stays"), same, "left_anti")
+    repeated = marked.where("stays").drop("stays")
     if repeated.isEmpty():
         return others
     return others.unionAll(docs.join(repeated, same, "left_semi").dropDuplicates([identifier, text]))

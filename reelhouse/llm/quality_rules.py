@@ -226,5 +226,8 @@ def measure(docs: DataFrame, references: dict[str, np.ndarray], text: str = "tex
 
 def keep_good(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """The documents that pass all rules, with their columns unchanged."""
-    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), F.col(text).alias("text"), F.col(language).alias("lang"))
-    return measure(rows, language_references(docs, text, language)).where("kept").select("row.*")
+    # Numbered names can't clash with the added columns, so each text is carried once.
+    numbered = {name: f"column{number}" for number, name in enumerate(docs.columns)}
+    rows, text, language = docs.toDF(*numbered.values()), numbered[text], numbered[language]
+    kept = measure(rows, language_references(rows, text, language), text, language).where("kept")
+    return kept.select(*[F.col(number).alias(name) for name, number in numbered.items()])

@@ -30,8 +30,10 @@ SPACE = "▁"
 _NORMAL, _BYTE = 1, 6
 _IDS = T.ArrayType(T.IntegerType())
 _SPACED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-#: Words remembered by a worker before it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Bytes of words and ids that a worker remembers before it starts afresh.
+REMEMBERED_BYTES = 1 << 26
+#: What remembering a word takes besides its characters and ids.
+_WORD_OVERHEAD = 200
 
 
 class Encoder(dict):
@@ -60,6 +62,7 @@ class Encoder(dict):
         self.pieces = [p.piece for p in proto.pieces]
         self.lengths = [len(piece) for piece in self.pieces]
         self.compatible: dict[int, bool] = {}
+        self.remembered = 0
         self.automaton = ahocorasick.Automaton()
         for piece, number in self.ids.items():
             # Others can't come out of merging; characters are what is left where no longer token ends.
@@ -115,8 +118,10 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = array("i", self.encode_word(word)).tobytes()
-        if len(self) >= REMEMBERED_WORDS:
+        self.remembered += _WORD_OVERHEAD + 4 * len(word) + len(ids)
+        if self.remembered > REMEMBERED_BYTES:
             self.clear()
+            self.remembered = 0
         self[word] = ids
         return ids
 

@@ -74,7 +74,20 @@ def test_pivot_regions_lose_no_link():
     whole, cut = jaccard_join.Region(sets, 90), jaccard_join.Region(sets, 90)
     whole.link(np.arange(len(sets)), np.arange(len(sets)))
     cut.join(np.arange(len(sets)))
-    assert [whole.find(i) for i in range(len(sets))] == [cut.find(i) for i in range(len(sets))]
+    assert whole.roots().tolist() == cut.roots().tolist()
+
+
+def test_thousands_of_near_copies_are_joined_without_a_step_per_pair(monkeypatch):
+    rng = np.random.default_rng(8)
+    base = rng.choice(100_000, 300, replace=False)
+    # A chain: each set is linked to those a little before and after it, the last to none of the first.
+    sets = [np.unique(np.concatenate([base[i // 20 :], 200_000 + np.arange(i // 20)])) for i in range(4000)]
+    region = jaccard_join.Region(sets, 90)
+    steps = []
+    monkeypatch.setattr(region, "roots", lambda: steps.append(1) or jaccard_join.Region.roots(region))
+    region.join(np.arange(len(sets)))
+    assert set(region.roots()) == {0}
+    assert len(steps) < 20_000  # there are over a million linked pairs
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -87,6 +100,15 @@ def test_one_document_of_each_group_stays(spark):
     assert jaccard_join.link_documents(docs.limit(0)).count() == 0
 
 
+def test_column_names_do_not_clash(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text, 1, "x", True, 1), (2, text + " end", 2, "y", False, 2), (2, text, 2, "y", False, 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _id int, _digest string, stays boolean, __id int")
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert [row[5] for row in kept.collect()] == [1]
+
+
 def test_rows_with_null_and_repeated_ids_are_told_apart(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(100))
     rows = [(3, text("a"), 1), (None, text("a") + " end", 2), (None, text("b"), 3), (None, text("c"), 4), (None, text("c") + " end", 5)]
