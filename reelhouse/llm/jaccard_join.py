@@ -7,12 +7,11 @@ exactly.
 In a collection nearly all documents are at distance 1 from each other, where
 distances to whole documents tell nothing.  So the join has two steps:
 
-1.  Neighbourhoods.  The smallest pivots are single runs: a set is nearest to
-    those that it holds.  In any fixed order of runs, linked sets have one in
-    common among the first few of each, as they differ in few.  Sets are copied
-    to the regions of these first runs, and sets that meet, with sizes that
-    allow a link, are tied together.  Runs known to be frequent come last in the
-    order, so that a passage that many texts quote ties few of them.
+1.  Neighbourhoods.  Sets are cut into parts by a hash of their runs, into a
+    few more parts than linked sets of their size can have different runs.  So
+    linked sets have a part in common, whole, and sets that do are tied
+    together.  A passage that many texts quote ties none of them, since their
+    other runs fall into the same parts.
 2.  Within a neighbourhood distances do tell sets apart.  Pivots divide it into
     Voronoi regions, each set joining its nearest pivot's; sets that the
     triangle inequality leaves within the radius of a region's members are
@@ -38,9 +37,6 @@ from reelhouse.session import materialise
 
 #: Bits of a run's hash that are kept beside the row number when sorting.
 _HASH_BITS = 48
-#: Slots of the table of frequent runs, and the least occurrences that make one.
-FREQUENCY_SLOTS = 1 << 20
-LEAST_FREQUENT = 16
 #: Bits of the filter that names the sets of any neighbourhood; a fuller filter only passes more sets on.
 FILTER_BITS = 1 << 24
 #: Sets joined by counting all their overlaps at once.
@@ -88,39 +84,55 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def first_runs(sets: Sets, chosen: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first runs of the chosen rows' sets, rare ones before frequent ones, and the row of each.
+def size_classes(most: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least size of each class, up to beyond ``most``, and how many runs linked sets up to its greatest size can differ in.
 
-    They are one more than a linked set can lack.
+    Linked sets are in one class or in neighbouring ones.
     """
-    wanted = np.where(chosen & (sets.sizes > 0), sets.sizes + (-percent * sets.sizes) // 100 + 1, 0)
-    level = frequency[(sets.items % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)].astype(np.uint64)
-    ordered = np.sort(sets.rows.astype(np.uint64) << np.uint64(48) | level << np.uint64(43) | sets.items >> np.uint64(5))
-    early = np.arange(len(ordered)) - sets.ends[sets.rows] < wanted[sets.rows]
-    return ordered[early] & np.uint64((1 << 48) - 1), sets.rows[early]
-
-
-def run_frequencies(docs: DataFrame, length: int) -> np.ndarray:
-    """The binary logarithm of how often frequent runs occur, by slot; 0 for all others.
-
-    Runs are counted where a batch of documents has them twice, which finds the
-    frequent ones.  The table only sets an order: links don't depend on it.
+    least, differences = [1], []
+    while least[-1] <= most or len(differences) < len(least):
+        greatest = 100 * least[-1] // percent
+        differences.append(2 * (100 - percent) * greatest // (100 + percent))
+        if least[-1] > most:
+            break
+        least.append(greatest + 1)
+    return np.array(least), np.array(differences)
+
+
+def whole_parts(sets: Sets, chosen: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of parts of the chosen rows' sets, and the row of each; linked sets have one in common.
+
+    A set is cut once for its own size class and once for the next, where it may
+    have larger partners.  Of its filled parts, one more is given than linked
+    sets can differ in.  A set with too few filled parts gets a mark that all
+    such sets of the class share.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items = [Sets(texts, length).items for _, texts in text_slices([batch], "text")]
-            ordered = np.sort(np.concatenate(items)) if items else np.zeros(0, np.uint64)
-            starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
-            counts = np.diff(np.append(starts, len(ordered)))
-            yield pa.record_batch({"run": _signed(ordered[starts[counts > 1]]), "count": pa.array(counts[counts > 1].astype(np.int64))})
-
-    counted = docs.select("text").mapInArrow(count, "run bigint, count bigint").groupBy("run").agg(F.sum("count").alias("count"))
-    slots = counted.where(F.col("count") >= LEAST_FREQUENT).groupBy(F.pmod("run", F.lit(FREQUENCY_SLOTS)).alias("slot")).agg(F.max("count").alias("count"))
-    found = slots.toArrow()
-    table = np.zeros(FREQUENCY_SLOTS, np.uint8)
-    table[found.column("slot").to_numpy()] = np.minimum(np.log2(found.column("count").to_numpy()), 31)
-    return table
+    least, differences = size_classes(int(sets.sizes.max(initial=0)), percent)
+    kept = chosen[sets.rows]
+    rows, items = sets.rows[kept], sets.items[kept]
+    found, owners = [], []
+    for step in (0, 1):
+        of_row = np.minimum(np.searchsorted(least, sets.sizes, side="right") - 1 + step, len(least) - 1)
+        wanted = differences[of_row] + 1
+        parts = wanted + wanted // 4 + 2
+        part = (scramble(items + np.uint64(7)) >> np.uint64(33)).astype(np.int64) % parts[rows]
+        order = np.argsort(rows << 32 | part, kind="stable")
+        in_row, in_part = rows[order], part[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (in_row[1:] != in_row[:-1]) | (in_part[1:] != in_part[:-1])
+        starts = np.flatnonzero(new)
+        sums = np.add.reduceat(scramble(items[order] + np.uint64(11)), starts) if len(starts) else np.zeros(0, np.uint64)
+        row = in_row[starts]
+        filled = np.bincount(row, minlength=len(sets.sizes))
+        place = np.arange(len(row)) - np.concatenate([[0], np.cumsum(filled)])[row]
+        early = place < wanted[row]
+        names = (of_row[row] << 32 | in_part[starts]).astype(np.uint64)
+        sparse = np.flatnonzero((filled > 0) & (filled < wanted))
+        found += [scramble(sums + scramble(names + np.uint64(1)))[early], scramble(of_row[sparse].astype(np.uint64) + np.uint64(1 << 60))]
+        owners += [row[early], sparse]
+    hashes, rows = np.concatenate(found), np.concatenate(owners)
+    order = np.argsort(rows, kind="stable")
+    return hashes[order], rows[order]
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -202,11 +214,10 @@ class Region:
 
 
 def measure_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per document: ``id``, ``digest``, ``n_shingles``, its set's ``key`` and ``node`` (a part of the key), and its ``first_runs``.
+    """Per document: ``id``, ``digest``, ``n_shingles``, its set's ``key`` and ``node`` (a part of the key), and hashes of its ``parts``.
 
     The latter are given once per set and slice of rows, so copies add few.
     """
-    frequency = run_frequencies(docs, length)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
@@ -214,38 +225,38 @@ def measure_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
             keys = sets.keys()
             chosen = np.zeros(len(part), bool)
             chosen[np.unique(keys[:, 0], return_index=True)[1]] = True
-            runs, owners = first_runs(sets, chosen, frequency, percent)
+            hashes, owners = whole_parts(sets, chosen, percent)
             ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(part)))]).astype(np.int32)
-            listed = pa.ListArray.from_arrays(pa.array(ends), _signed(runs))
+            listed = pa.ListArray.from_arrays(pa.array(ends), _signed(hashes))
             named = [key.tobytes() if size else None for key, size in zip(keys, sets.sizes, strict=True)]
             columns = {"id": part.column("id"), "digest": part.column("digest"), "n_shingles": pa.array(sets.sizes), "key": pa.array(named, pa.binary()), "node": _signed(keys[:, 0])}
-            yield pa.record_batch(columns | {"first_runs": listed})
+            yield pa.record_batch(columns | {"parts": listed})
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(measure, f"id {id_type}, digest binary, n_shingles bigint, key binary, node bigint, first_runs array<bigint>")
+    return docs.mapInArrow(measure, f"id {id_type}, digest binary, n_shingles bigint, key binary, node bigint, parts array<bigint>")
 
 
 def _neighbourhoods(measured: DataFrame, percent: int) -> DataFrame:
     """``node, component``: sets with those they may be linked to."""
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # run, size and first node of the group that the previous batch ended with
+        last = None  # part, size and first node of the group that the previous batch ended with
         for batch in batches:
             if not len(batch):
                 continue
-            runs, sizes, nodes = (batch.column(name).to_numpy() for name in ("run", "size", "node"))
+            parts, sizes, nodes = (batch.column(name).to_numpy() for name in ("part", "size", "node"))
             # By rising size, sets on both sides of a gap wider than the radius can't be linked.
-            starts = np.concatenate([[True], (runs[1:] != runs[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])])
+            starts = np.concatenate([[True], (parts[1:] != parts[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])])
             heads = nodes[starts].copy()
-            if last and last[0] == runs[0] and 100 * last[1] >= percent * sizes[0]:
+            if last and last[0] == parts[0] and 100 * last[1] >= percent * sizes[0]:
                 heads[0] = last[2]
             leaders = heads[np.cumsum(starts) - 1]
-            last = (runs[-1], sizes[-1], leaders[-1])
+            last = (parts[-1], sizes[-1], leaders[-1])
             pairs = np.unique(np.stack([nodes, leaders], axis=1)[nodes != leaders], axis=0)
             yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
-    met = measured.select(F.explode("first_runs").alias("run"), F.col("n_shingles").alias("size"), "node")
-    ties = met.repartition("run").sortWithinPartitions("run", "size").mapInArrow(tie, "a bigint, b bigint")
+    met = measured.select(F.explode("parts").alias("part"), F.col("n_shingles").alias("size"), "node")
+    ties = met.repartition("part").sortWithinPartitions("part", "size").mapInArrow(tie, "a bigint, b bigint")
     return connected_components(measured.sparkSession, ties)
 
 
