@@ -13,22 +13,27 @@ from reelhouse.session import materialise
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drops texts that are short, repetitive or unlike their language; null and empty texts go too."""
     return quality_rules.keep_good(docs)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leaves one row per text: that of the greatest id."""
     return exact_dedup.drop_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leaves one document of each group whose runs of five words overlap by 80 % or more: that of the least id."""
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Repeats or leaves out documents so that sources reach their shares; rows that are taken twice occur twice."""
     return mixing.mix(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Adds each whole text's token ids as ``ids``."""
     return sentencepiece_bpe.encode(docs, jobs.tokenizer_model())
 
 
