@@ -123,12 +123,14 @@ def whole_parts(sets: Sets, chosen: np.ndarray, percent: int) -> tuple[np.ndarra
         starts = np.flatnonzero(new)
         sums = np.add.reduceat(scramble(items[order] + np.uint64(11)), starts) if len(starts) else np.zeros(0, np.uint64)
         row = in_row[starts]
-        filled = np.bincount(row, minlength=len(sets.sizes))
-        place = np.arange(len(row)) - np.concatenate([[0], np.cumsum(filled)])[row]
-        early = place < wanted[row]
         names = (of_row[row] << 32 | in_part[starts]).astype(np.uint64)
+        hashes = scramble(sums + scramble(names + np.uint64(1)))
+        largest_first = np.lexsort((hashes, -np.diff(np.append(starts, len(order))), row))
+        row, hashes = row[largest_first], hashes[largest_first]
+        filled = np.bincount(row, minlength=len(sets.sizes))
+        early = np.arange(len(row)) - np.concatenate([[0], np.cumsum(filled)])[row] < wanted[row]
         sparse = np.flatnonzero((filled > 0) & (filled < wanted))
-        found += [scramble(sums + scramble(names + np.uint64(1)))[early], scramble(of_row[sparse].astype(np.uint64) + np.uint64(1 << 60))]
+        found += [hashes[early], scramble(of_row[sparse].astype(np.uint64) + np.uint64(1 << 60))]
         owners += [row[early], sparse]
     hashes, rows = np.concatenate(found), np.concatenate(owners)
     order = np.argsort(rows, kind="stable")
