@@ -31,7 +31,7 @@ _NORMAL, _BYTE = 1, 6
 _IDS = T.ArrayType(T.IntegerType())
 _SPACED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Bytes of words and ids that a worker remembers before it starts afresh.
-REMEMBERED_BYTES = 1 << 26
+REMEMBERED_BYTES = 160_000_000
 #: What remembering a word takes besides its characters and ids.
 _WORD_OVERHEAD = 200
 
@@ -39,8 +39,9 @@ _WORD_OVERHEAD = 200
 class Encoder(dict):
     """Encodes and decodes texts by one model; as a dict it maps words, with their leading spaces, to their ids' bytes."""
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, most_remembered: int = REMEMBERED_BYTES) -> None:
         super().__init__()
+        self.most_remembered = most_remembered
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
         rules = proto.normalizer_spec
@@ -119,7 +120,7 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         ids = array("i", self.encode_word(word)).tobytes()
         self.remembered += _WORD_OVERHEAD + 4 * len(word) + len(ids)
-        if self.remembered > REMEMBERED_BYTES:
+        if self.remembered > self.most_remembered:
             self.clear()
             self.remembered = 0
         self[word] = ids
@@ -138,9 +139,9 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=2)
-def encoder(model: bytes) -> Encoder:
+def encoder(model: bytes, most_remembered: int = REMEMBERED_BYTES) -> Encoder:
     """This process's encoder for a model; Python workers keep it from task to task."""
-    return Encoder(model)
+    return Encoder(model, most_remembered)
 
 
 def read_model(path: str) -> bytes:
@@ -148,16 +149,17 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids", most_remembered: int = REMEMBERED_BYTES) -> DataFrame:
     """Adds the ids of each whole text, an array of integers; null and empty texts have none.
 
     ``model`` is the content of a ``.model`` file, so executors need no copy of
-    the file.  A column named like ``ids`` is replaced.
+    the file.  A column named like ``ids`` is replaced.  ``most_remembered`` is
+    how many bytes of words each worker keeps: fewer take more time.
     """
     docs = docs.drop(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(model)
+        own = encoder(model, most_remembered)
         for part, _ in text_slices(batches, text):
             found = [own.encode(value or "") for value in part.column(text).to_pylist()]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
