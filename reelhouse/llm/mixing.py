@@ -3,10 +3,11 @@
 Every document of a source gets the whole copies its source's target allows.
 The rest of the target is a sample without replacement: each document draws a
 random number u, and documents are taken in the order of the odds of u divided
-by the odds of inclusion until the words left for the source are used up.  As
+by the odds of inclusion until the words left for the source are used up.  Longer
+documents have better odds, as they have more to teach when read again.  As
 the next document in that order may be too long for what is left, the order is
 gone through again for those that still fit, which brings the words taken close
-to the target without favouring any kind of document by more than that gap.
+to the target without favouring any other kind of document by more than that gap.
 
 Everything is DataFrame expressions.  Only sizes, sources and random numbers are
 shuffled; each source's decision is a few cut-off points in its order, so texts
@@ -40,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
     its source's size; what is over goes to the others by weight, until none is
     above.  One row per source passes through one task here.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
     order = Window.orderBy(F.col("source").asc_nulls_last())
     turn = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(order) - 1) % len(weights) + 1)
     weighted = totals.withColumn("weight", turn.cast("double")).withColumn("most", F.col("source_size") * most_copies)
@@ -53,7 +54,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
     level = left / F.sum("weight").over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     common = F.max("level").over(everyone)
     target = F.least(F.col("most").cast("double"), F.col("weight") * common)
-    return weighted.withColumn("level", level).select("source", "source_size", target.alias("target"))
+    return weighted.withColumn("level", level).select("source", "source_size", "mean_size", target.alias("target"))
 
 
 def _cut_offs(waiting: DataFrame, gaps: DataFrame) -> DataFrame:
@@ -81,24 +82,29 @@ def _cut_offs(waiting: DataFrame, gaps: DataFrame) -> DataFrame:
     )
 
 
-def _place(key: Column, rest: Column, seed: int) -> Column:
+def _place(key: Column, rest: Column, relative_size: Column, seed: int, length_power: float) -> Column:
     """A document's place in the Pareto order, scaled to 0 to 1: low places are taken first.
 
-    ``key`` makes its random number, ``rest`` is its chance of one more copy.
+    ``key`` makes its random number.  ``rest`` is the chance of one more copy for
+    a document of its source's mean size; others have ``relative_size`` to the
+    ``length_power`` times those odds.  A factor common to a source's odds doesn't
+    change the order, so the source's words decide how far down it is taken.
     """
     u = (F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    odds = (u / (1 - u)) / (rest / (1 - rest))
+    odds = (u / (1 - u)) / (rest / (1 - rest) * F.pow(relative_size, F.lit(length_power)))
     return odds / (1 + odds)
 
 
 def plan_mix(
     docs: DataFrame, text: str = "text", identifier: str = "doc_id", source: str = "source",
     weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most_copies: int = 2, seed: int = 7,
+    length_power: float = 0.5,
 ) -> DataFrame:
     """How often the mix takes each document: ``row`` (all its columns), ``size``, ``source_size``, ``target``, ``copies``.
 
     Draws depend on the seed, id and text alone, so a rerun takes the same
-    documents.  Null texts and texts without words have size 0 and only get
+    documents.  The odds of one more copy grow with a document's size to the
+    ``length_power``; 0 treats all sizes alike.  Null texts and texts without words have size 0 and only get
     whole copies; rows repeating id and text are drawn alike; a null source is
     a source of its own.  An empty table gives no rows.
     """
@@ -108,11 +114,12 @@ def plan_mix(
     sizes = materialise(spark, sized.select("source", "size", "key"), "mix-sizes")
     plan = materialise(spark, source_targets(sizes, weights, share, most_copies), "mix-targets")
     ratio = F.col("target") / F.greatest("source_size", F.lit(1))
-    plan = plan.select(F.col("source").alias("of_source"), "source_size", "target", F.floor(ratio).cast("int").alias("whole"), (ratio - F.floor(ratio)).alias("rest"))
+    plan = plan.select(F.col("source").alias("of_source"), "source_size", "mean_size", "target", F.floor(ratio).cast("int").alias("whole"), (ratio - F.floor(ratio)).alias("rest"))
 
-    place = F.when(F.col("rest") > 0, _place(F.col("key"), F.col("rest"), seed)).otherwise(1.0)
+    relative_size = F.greatest("size", F.lit(1)) / F.greatest("mean_size", F.lit(1))
+    place = F.when(F.col("rest") > 0, _place(F.col("key"), F.col("rest"), relative_size, seed, length_power)).otherwise(1.0)
     own = F.col("source").eqNullSafe(F.col("of_source"))
-    waiting = materialise(spark, sizes.join(plan.select("of_source", "rest"), own).where("rest > 0").select("source", "size", place.alias("place")), "mix-order")
+    waiting = materialise(spark, sizes.join(plan.select("of_source", "mean_size", "rest"), own).where("rest > 0").select("source", "size", place.alias("place")), "mix-order")
     gaps = plan.select("of_source", (F.col("rest") * F.col("source_size")).alias("gap"))
     cuts = None
     for _ in range(PASSES):
