@@ -1,15 +1,14 @@
 """Exact duplicates: equal texts find one owner through radix tries of their full bytes.
 
-Texts are dealt out by length and content hash, so equal texts meet in one task
-and different ones hardly ever do.  There each text is inserted, byte for byte,
-into the compressed radix trie of its length and hash; the node where it ends
-holds the owner, the largest or smallest id.  Equality thus never rests on a
-hash alone.
+Texts are dealt out by length and a short content hash, so equal texts meet in
+one task, among others that are not equal.  There each text is inserted, byte for
+byte, into a compressed radix trie; the node where it ends holds the owner, the
+largest or smallest id.  Which texts are equal is thus never left to a hash.
 
 Each batch of rows first merges its own copies, so at most one copy of a text
 per batch is shuffled, however often it occurs.  Within a partition texts are sorted
 by length and hash (Spark spills that sort to disk): once the next key begins,
-the subtree of the last one is complete, is emitted and leaves memory.
+the texts of the last one are complete, are emitted and leave memory.
 """
 
 from __future__ import annotations
@@ -71,7 +70,7 @@ def _common_prefix(label: bytes, key: bytes, at: int) -> int:
     return int(unequal[0]) if len(unequal) else len(b)
 
 
-_KEYS = {"size": T.LongType(), "sha256": T.BinaryType(), "owner": T.LongType(), "copies": T.LongType()}
+_KEYS = {"size": T.LongType(), "bucket": T.IntegerType(), "sha256": T.BinaryType(), "owner": T.LongType(), "copies": T.LongType()}
 
 
 def _better(new: int | None, old: int | None, largest: bool) -> bool:
@@ -93,13 +92,12 @@ def _merge_copies(docs: DataFrame, text: str, identifier: str, largest: bool) ->
         for batch in batches:
             texts = texts_of(batch.column("row").field("text"))
             ids = batch.column("row").field("id").to_pylist()
-            tries: dict[bytes, RadixTrie] = {}
+            trie = RadixTrie()
             digests, firsts = [], []
             owners, copies = list(range(len(batch))), [0] * len(batch)
             for row, content in enumerate(_contents(texts)):
-                digest = hashlib.sha256(content).digest()
-                first = tries.setdefault(digest, RadixTrie()).insert(content, row)
-                digests.append(digest)
+                first = trie.insert(content, row)
+                digests.append(hashlib.sha256(content).digest() if first == row else digests[first])
                 firsts.append(first)
                 copies[first] += 1
                 if _better(ids[row], ids[owners[first]], largest):
@@ -107,6 +105,7 @@ def _merge_copies(docs: DataFrame, text: str, identifier: str, largest: bool) ->
             final = [owners[first] for first in firsts]
             keys = {
                 "size": pa.array(np.diff(texts.offsets)),
+                "bucket": pa.array([int.from_bytes(digest[:2]) for digest in digests], pa.int32()),
                 "sha256": pa.array(digests, pa.binary()),
                 "owner": pa.array([ids[owner] for owner in final], pa.int64()),
                 "copies": pa.array([copies[firsts[row]] if owner == row else None for row, owner in enumerate(final)], pa.int64()),
@@ -132,38 +131,45 @@ class Group:
     copies: int
     sha256: bytes
     merged: list[int | None]
+    key: tuple[int, int]
+    content: bytes
 
 
 def _groups(batches: Iterator[pa.RecordBatch], largest: bool) -> Iterator[list[Group]]:
-    """The groups of a partition sorted by size and hash, in lists, each group once it is complete."""
-    current, trie = None, RadixTrie()
-    groups: dict[int, Group] = {}
+    """The groups of a partition sorted by size and short hash, in lists, each group once it is complete.
+
+    A trie holds one batch and the texts of the key that the last batch ended in.
+    """
+    unfinished: list[Group] = []
     for batch in batches:
-        done: list[Group] = []
-        ids, copies, digests = (batch.column(name).to_pylist() for name in ("owner", "copies", "sha256"))
+        if not len(batch):
+            continue
+        trie, groups = RadixTrie(), unfinished
+        for number, group in enumerate(groups):
+            trie.insert(group.content, number)
+        sizes, buckets, ids, copies, digests = (batch.column(name).to_pylist() for name in ("size", "bucket", "owner", "copies", "sha256"))
         for row, content in enumerate(_contents(texts_of(batch.column("row").field("text")))):
-            if digests[row] != current:
-                done.extend(groups.values())
-                current, trie, groups = digests[row], RadixTrie(), {}
             number = trie.insert(content, len(groups))
-            if number not in groups:
-                groups[number] = Group(ids[row], batch, row, copies[row], current, [ids[row]])
+            if number == len(groups):
+                groups.append(Group(ids[row], batch, row, copies[row], digests[row], [ids[row]], (sizes[row], buckets[row]), content))
                 continue
             group = groups[number]
             group.copies += copies[row]
             group.merged.append(ids[row])
             if _better(ids[row], group.owner, largest):
                 group.owner, group.batch, group.row = ids[row], batch, row
-        yield done
-        for group in groups.values():
+        last = sizes[-1], buckets[-1]
+        yield [group for group in groups if group.key != last]
+        unfinished = [group for group in groups if group.key == last]
+        for group in unfinished:
             if len(group.batch) > 1:  # the group may go on: keep its row, not the batch around it
                 group.batch, group.row = group.batch.take(pa.array([group.row])), 0
-    yield list(groups.values())
+    yield unfinished
 
 
 def _deal(merged: DataFrame) -> DataFrame:
-    """Brings the copies that speak for their batch together by length and content hash, equal keys side by side."""
-    return merged.where("copies is not null").repartition("size", "sha256").sortWithinPartitions("size", "sha256")
+    """Brings the copies that speak for their batch together by length and short hash, equal keys side by side."""
+    return merged.where("copies is not null").repartition("size", "bucket").sortWithinPartitions("size", "bucket")
 
 
 def assign_owners(docs: DataFrame, text: str = "text", identifier: str = "doc_id", largest: bool = True) -> DataFrame:
