@@ -41,9 +41,8 @@ MAX_WORD_DISTANCE, WORD_SLACK = 0.45, 1.0
 MAX_OUTLIER_DISTANCE = 0.25
 #: Texts with fewer words are left to the repetition rules: their histograms say too little.
 MIN_WORDS_FOR_DISTANCE = 40
-#: A language needs this many words to have a reference; documents of the others are left to the repetition rules.
-MIN_REFERENCE_WORDS = 2_000
-MAX_REFERENCES = 1_000
+#: What a small reference adds to both limits, over the root of its words: the fewer texts it sums, the less it says.
+REFERENCE_SLACK = 5.0
 
 _LONG, _DOUBLE, _TRUTH = T.LongType(), T.DoubleType(), T.BooleanType()
 MEASURES = {
@@ -138,6 +137,11 @@ def _language_keys(part: pa.RecordBatch, column: str) -> list[str]:
     return [value or "" for value in part.column(column).to_pylist()]
 
 
+def _reference_slack(keys: list[str], table: dict[str, np.ndarray]) -> np.ndarray:
+    words = {key: counts[len(CLASSES) :].sum() for key, counts in table.items()}
+    return REFERENCE_SLACK / np.sqrt([max(words.get(key, 1), 1) for key in keys])
+
+
 def _distances(counts: np.ndarray, keys: list[str], table: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distance from its language's reference, 0 without one: by character classes, and by common words."""
     known = np.array([key in table for key in keys], bool)
@@ -158,13 +162,15 @@ def _sum_histograms(docs: DataFrame, text: str, language: str, near: dict[str, n
             names, groups = np.unique(np.array(keys, object), return_inverse=True)
             sums = np.zeros((len(names), _N_BINS), np.int64)
             np.add.at(sums, groups, counts)
-            yield pa.record_batch({"language": pa.array(names.tolist(), pa.string()), "counts": pa.array(sums.tolist(), pa.list_(pa.int64()))})
+            columns = {"language": pa.array(names.tolist(), pa.string()), "texts": pa.array(np.bincount(groups, minlength=len(names)))}
+            yield pa.record_batch(columns | {"counts": pa.array(sums.tolist(), pa.list_(pa.int64()))})
 
-    seen = docs.select(text, language).mapInArrow(count, "language string, counts array<bigint>")
+    seen = docs.select(text, language).mapInArrow(count, "language string, texts bigint, counts array<bigint>")
     words = F.aggregate(F.slice("counts", len(CLASSES) + 1, len(COMMON_WORDS) + 1), F.lit(0).cast("bigint"), lambda a, b: a + b)
-    summed = seen.groupBy("language").agg(F.sum(words).alias("words"), F.array(*[F.sum(F.col("counts")[i]) for i in range(_N_BINS)]).alias("counts"))
-    largest = summed.where(F.col("words") >= MIN_REFERENCE_WORDS).orderBy(F.desc("words"), "language").limit(MAX_REFERENCES)
-    return {row["language"]: np.array(row["counts"], float) for row in largest.collect()}
+    summed = seen.groupBy("language").agg(F.sum("texts").alias("texts"), F.sum(words).alias("words"), F.array(*[F.sum(F.col("counts")[i]) for i in range(_N_BINS)]).alias("counts"))
+    # A text is no distance from itself, and short ones are not judged, so these languages need no reference.
+    useful = summed.where((F.col("texts") > 1) & (F.col("words") >= MIN_WORDS_FOR_DISTANCE)).select("language", "counts")
+    return {row["language"]: np.array(row["counts"], float) for row in useful.toArrow().to_pylist()}
 
 
 def language_references(docs: DataFrame, text: str = "text", language: str = "lang") -> dict[str, np.ndarray]:
@@ -172,8 +178,8 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
 
     Every document is read, twice: the second time those far from the first
     sums, such as symbol soup, are left out, so they don't colour the
-    reference.  Languages with fewer than ``MIN_REFERENCE_WORDS`` words, and any
-    beyond the ``MAX_REFERENCES`` largest, get no entry.
+    reference.  Languages with a single text, or with too few words for any of
+    their texts to be judged by distance, get no entry.
     """
     first = _sum_histograms(docs, text, language, None)
     return first and _sum_histograms(docs, text, language, first) or first
@@ -190,9 +196,10 @@ def measure(docs: DataFrame, references: dict[str, np.ndarray], text: str = "tex
     30 % of them repeated) and ``kept``.  Columns of these names in ``docs`` are
     replaced.  Null texts count as empty and fail; texts under 40 words are not
     judged by their distances, and longer ones get slack that shrinks with the
-    root of their length.  For a language without a reference the distances are
-    0 and only the repetition rules decide: other languages, perhaps in another
-    script, say nothing about it.
+    root of their length, and more slack where their language's reference sums
+    few words.  For a language without a reference the distances are 0 and only
+    the repetition rules decide: other languages, perhaps in another script, say
+    nothing about it.
     """
     docs = docs.drop(*MEASURES)
 
@@ -203,11 +210,13 @@ def measure(docs: DataFrame, references: dict[str, np.ndarray], text: str = "tex
             counts = histograms(texts, words)
             repeated = repeated_words(words, words.hashes())
             failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-            by_class = by_word = np.zeros(len(part))
+            by_class = by_word = slack = np.zeros(len(part))
             if references:
-                by_class, by_word = _distances(counts, _language_keys(part, language), references)
+                keys = _language_keys(part, language)
+                by_class, by_word = _distances(counts, keys, references)
+                slack = _reference_slack(keys, references)
             root = np.sqrt(np.maximum(n_words, 1))
-            odd = (by_class > MAX_CLASS_DISTANCE + CLASS_SLACK / root) | (by_word > MAX_WORD_DISTANCE + WORD_SLACK / root)
+            odd = (by_class > MAX_CLASS_DISTANCE + CLASS_SLACK / root + slack) | (by_word > MAX_WORD_DISTANCE + WORD_SLACK / root + slack)
             values = {
                 "n_words": n_words,
                 "word_chars": counts[:, : len(CLASSES)].sum(axis=1) - counts[:, CLASSES.index("blank")],

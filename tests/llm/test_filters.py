@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,15 @@ def test_clean_text_of_a_rare_language_stays(spark):
     assert 100 in {r.doc_id for r in quality_rules.keep_good(docs).select("doc_id").collect()}
 
 
+def test_small_references_judge_mildly(spark):
+    words = "кошка сидела на ковре и смотрела на птицу в старом дереве у реки пока шёл дождь".split()
+    russian = [" ".join(f"{w}{chr(0x430 + (i * j) % 30)}" for i, w in enumerate(words * 4)) for j in (1, 3, 7)]
+    for copies in (1, 60):  # the same texts stay, however much of their language the table holds
+        rows = [(i, text + f" ещё{i}", "ru") for i, text in enumerate(russian * copies)]
+        kept = quality_rules.keep_good(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+        assert kept.count() == len(rows)
+
+
 def test_rules_keep_columns_and_take_empty_tables(odd_docs, no_docs):
     assert quality_rules.keep_good(odd_docs).columns == odd_docs.columns
     assert quality_rules.measure(no_docs, quality_rules.language_references(no_docs)).count() == 0
@@ -116,6 +126,15 @@ def test_radix_trie_tells_texts_apart():
     assert [trie.insert(key, 99) for key in keys] == list(range(len(keys)))
 
 
+def test_equal_hashes_do_not_make_texts_equal():
+    texts = ["aab", "abb", "aab", "aac", "abb", "xyz"]
+    columns = {"size": [3] * 6, "bucket": [1] * 5 + [2], "sha256": [b"same"] * 6, "owner": list(range(6)), "copies": [1] * 6}
+    table = pa.table({"row": pa.array([{"text": text} for text in texts])} | {name: pa.array(values) for name, values in columns.items()})
+    for rows in (1, 2, 6):
+        groups = [g for found in exact_dedup._groups(iter(table.to_batches(max_chunksize=rows)), True) for g in found]
+        assert sorted((g.content, g.owner, g.copies) for g in groups) == [(b"aab", 2, 2), (b"aac", 3, 1), (b"abb", 4, 2), (b"xyz", 5, 1)]
+
+
 def plain_targets(sizes, weights=(3, 1, 2), share=1.5, most=2):
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
     weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
@@ -149,6 +168,18 @@ def test_mix_reaches_its_targets(spark):
     assert {r.doc_id: r.copies for r in again} == {r.doc_id: r.copies for r in plan}
 
 
+def test_longer_documents_are_likelier_to_repeat(spark):
+    rows = [(i, "w " * (400 if i % 2 else 100), "a") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(3)
+
+    def odds(**options):
+        taken = {r["size"]: r["share"] for r in mixing.plan_mix(docs, **options).groupBy("size").agg(F.avg(F.col("copies") - 1).alias("share")).collect()}
+        return taken[400] / (1 - taken[400]) * (1 - taken[100]) / taken[100]
+
+    assert odds() == pytest.approx(2, rel=0.25)  # the root of four times the length
+    assert odds(length_power=0) == pytest.approx(1, rel=0.2)
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     mixed = mixing.mix(odd_docs)
     assert mixed.columns == odd_docs.columns
