@@ -168,3 +168,18 @@ def test_a_shuffled_chain_takes_few_rounds(spark, monkeypatch):
     found = graph.connected_components(spark, edges).collect()
     assert {r["component"] for r in found} == {0} and len(found) == 3000
     assert len(rounds) < 30
+
+
+def test_recommendations_copy_no_user_per_movie_block(spark):
+    # Ratings made up for the test.
+    rows = [(u, m, float((u * m) % 9 + 1) / 2) for u in range(1, 25) for m in range(1, 41) if (u + m) % 3]
+    ratings = spark.createDataFrame(rows, "userId int, movieId int, rating double")
+    model = models.fit_rating_model(ratings, rank=2, max_iter=2)
+    found = [
+        sorted((r.userId, r.rank, r.movieId) for r in recommend.recommend_unrated(model, ratings, 3, movies_per_block=size).collect())
+        for size in (4, 1000)
+    ]
+    assert found[0] == found[1]
+    assert len(found[0]) == 24 * 3
+    plan = recommend.recommend_unrated(model, ratings, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1  # movies only
