@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Adds each whole text's token ids as ``ids``."""
-    # Workers keep the words they remember, and the next run's stages need that memory.
+    # Two tasks and their words fit beside an executor's heap.
     return sentencepiece_bpe.encode(docs, jobs.tokenizer_model(), most_remembered=1 << 26)
 
 

@@ -213,3 +213,11 @@ def test_runs_of_spaces_equal_the_library():
     for n in range(60):
         for text in (" " * n, " " * n + "the end", "b" + " " * n + "\n"):
             assert own.encode(text).tolist() == library.encode(text)
+
+
+def test_encoder_keeps_no_words_after_a_task():
+    encoder = sentencepiece_bpe.Encoder.__new__(sentencepiece_bpe.Encoder)
+    encoder.update({"▁word": b"1234"})
+    encoder.compatible, encoder.remembered = {1: True}, 200
+    encoder.forget()
+    assert not encoder and not encoder.compatible and encoder.remembered == 0

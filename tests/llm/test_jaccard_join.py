@@ -67,6 +67,30 @@ def test_large_neighbourhoods_are_cut(spark, monkeypatch):
     assert found == plain_components(rows, 3, 90)
 
 
+def test_shared_passages_do_not_join_neighbourhoods(spark):
+    rng = random.Random(6)
+    # Made-up texts of three passages each: all share some with others, and only the copies that follow are near.
+    passages = [" ".join(rng.choices([f"w{i}" for i in range(3000)], k=40)) for _ in range(30)]
+    texts = [" ".join(rng.sample(passages, 3)) for _ in range(300)]
+    rows = [*enumerate(texts), *((300 + i, text + " end") for i, text in enumerate(texts))]
+    docs = spark.createDataFrame(rows, "id bigint, text string").selectExpr("*", "unhex(md5(text)) AS digest")
+    measured = jaccard_join.measure_sets(docs, 5, 80).cache()
+    sizes = [row["count"] for row in jaccard_join._neighbourhoods(measured, 80).groupBy("component").count().collect()]
+    assert sum(sizes) == 2 * len(set(texts))
+    assert max(sizes) < 20
+
+
+def test_sketches_allow_every_link():
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"w{i}" for i in np.where(rng.random(n) < 0.03, rng.integers(0, 10**6, n), np.arange(n))) for n in (8, 60, 61, 3000) for _ in range(30)]
+    sets = jaccard_join.Sets(jaccard_join.Texts(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)])), 3)
+    left, right = np.triu_indices(len(texts), 1)
+    held = [set(items) for items in np.split(sets.items, sets.ends[1:-1])]
+    linked = np.array([100 * len(held[a] & held[b]) >= 80 * len(held[a] | held[b]) for a, b in zip(left, right)])
+    assert linked.any() and not linked.all()
+    assert jaccard_join.may_link(sets.sizes, sets.sketches(), left, right, 80)[linked].all()
+
+
 def test_pivot_regions_lose_no_link():
     rng = np.random.default_rng(5)
     bases = [rng.choice(100_000, 100, replace=False) for _ in range(60)]
