@@ -83,6 +83,26 @@ def test_similarity_matches_brute_force(spark):
         assert [(-s, i) for _, s, i in ranks] == sorted((-s, i) for _, s, i in ranks)
 
 
+def test_a_movie_hands_on_only_its_best_pairs_of_each_block(spark):
+    # Made-up ratings, all alike, so that many movies are equally similar.
+    rows = [(u, m, 4.0) for u in range(12) for m in range(60) if m % 12 == u or m % 5 == u]
+    ratings = spark.createDataFrame(rows, "userId int, movieId int, rating double")
+    raters = {m: {u for u, other, _ in rows if other == m} for m in range(60)}
+    expected = {}
+    for a in raters:
+        alike = {b: len(raters[a] & raters[b]) / math.sqrt(len(raters[a]) * len(raters[b])) for b in raters if a != b and raters[a] & raters[b]}
+        expected[a] = sorted(alike, key=lambda b: (-round(alike[b], 9), b))[:3]
+
+    handed_on = similarity.pair_partials(ratings, users_per_block=5, movies_per_block=15, min_tile_pairs=1, best=3)
+    counts = {r["movieId"]: r["count"] for r in handed_on.groupBy("movieId").count().collect()}
+    assert set(counts) == set(raters) and max(counts.values()) <= 4 * 3
+
+    found = {}
+    for r in sorted(similarity.similar_movies(ratings, top=3).collect(), key=lambda r: r["rank"]):
+        found.setdefault(r["movieId"], []).append(r["similar_movieId"])
+    assert found == expected
+
+
 def test_rating_model_beats_movie_means_on_held_out_keys(spark):
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     predictions = model_jobs.rating_prediction_model(spark, sf).cache()
