@@ -93,6 +93,19 @@ def test_a_late_rating_joins_two_visits(spark):
     assert [v[2] for v in visits([0, 30, 59.99])] == [1, 2]
 
 
+def test_visits_deal_out_the_ratings_once(spark):
+    rows = [(1, m, 4.0, at(minute)) for m, minute in enumerate([0, 20, 55, 70])]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows which shuffles are shared
+    try:
+        plan = sessions.user_rating_sessions(spark.createDataFrame(rows, RATINGS))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    shuffles = {line.split("hashpartitioning")[1] for line in plan.splitlines() if " Exchange hashpartitioning" in line}
+    # All ratings and all slots are dealt out once; the other three are of longer visits only.
+    assert len(shuffles) <= 5, plan
+
+
 def test_empty_ratings_give_no_visits_shifts_or_rings(spark):
     none = spark.createDataFrame([], RATINGS)
     assert sessions.user_rating_sessions(none).count() == 0
