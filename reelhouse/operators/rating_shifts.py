@@ -8,27 +8,28 @@ split at its strongest change and each side searched again.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SHIFT = "movieId int, shift_date date, strength double, num_before bigint, mean_before double, num_after bigint, mean_after double"
+_COLUMNS = [field.split()[0] for field in _SHIFT.split(", ")]
 #: Strengths closer than this count as equal.
 _SAME = 1e-9
 
 
-def strongest_split(days: pd.DataFrame, least_rows: int) -> tuple[int, float] | None:
+def strongest_split(days: dict[str, np.ndarray], least_rows: int) -> tuple[int, float] | None:
     """The first day after the best split of ``days`` and its strength; None if no split is possible.
 
     The strength is the number of ratings times the share of their squared
     deviations that vanishes when each side has a mean of its own.  Sums of
     deviations from the common mean keep it exact for long histories.
     """
-    if len(days) < 2 or days["low"].min() == days["high"].max():
+    n, total = days["n"], days["total"]
+    if len(n) < 2 or days["low"].min() == days["high"].max():
         return None
-    n = days["n"].to_numpy(float)
-    rows, mean = n.sum(), days["total"].sum() / n.sum()
-    off = days["total"].to_numpy(float) - n * mean
+    rows = n.sum()
+    off = total - n * (total.sum() / rows)
     deviations = (days["within"] + off**2 / n).sum()
     before = np.cumsum(n)[:-1]
     after = rows - before
@@ -47,22 +48,30 @@ def rating_shift_dates(ratings: DataFrame, min_strength: float = 12.0, least_row
     without a movie, rating or time are left out.
     """
 
-    def shifts(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("day", ignore_index=True)
-        found, open_parts = [], [(0, len(days))]
+    def shifts(history: pa.Table) -> pa.Table:
+        # Plain arrays: most movies have few days, so what counts is the cost of a call.
+        history = history.sort_by("day")
+        days = {name: history.column(name).to_numpy().astype(float) for name in ("n", "total", "within", "low", "high")}
+        found, open_parts = [], [(0, len(history))]
         while open_parts:
             first, end = open_parts.pop()
-            part = days.iloc[first:end]
-            split = strongest_split(part, least_rows)
+            if days["n"][first:end].sum() < 2 * least_rows:
+                continue
+            split = strongest_split({name: values[first:end] for name, values in days.items()}, least_rows)
             if split is None or split[1] <= min_strength - _SAME:
                 continue
-            at, strength = first + split[0], split[1]
-            sides = [days.iloc[first:at], days.iloc[at:end]]
-            counts = [int(side["n"].sum()) for side in sides]
-            means = [side["total"].sum() / n for side, n in zip(sides, counts)]
-            found.append((days["movieId"].iat[0], days["day"].iat[at], strength, counts[0], means[0], counts[1], means[1]))
+            at = first + split[0]
+            sides = []
+            for side in (slice(first, at), slice(at, end)):
+                rows = days["n"][side].sum()
+                sides += [int(rows), float(days["total"][side].sum() / rows)]
+            found.append((at, split[1], *sides))
             open_parts += [(first, at), (at, end)]
-        return pd.DataFrame(found, columns=["movieId", "shift_date", "strength", "num_before", "mean_before", "num_after", "mean_after"])
+        at, *numbers = zip(*found, strict=True) if found else [()] * 6
+        places = pa.array(at, pa.int64())
+        kinds = (pa.float64(), pa.int64(), pa.float64(), pa.int64(), pa.float64())
+        columns = [history.column("movieId").take(places), history.column("day").take(places)]
+        return pa.table([*columns, *map(pa.array, numbers, kinds)], names=_COLUMNS)
 
     day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
     daily = (
@@ -76,4 +85,4 @@ def rating_shift_dates(ratings: DataFrame, min_strength: float = 12.0, least_row
             F.max("rating").alias("high"),
         )
     )
-    return daily.groupBy("movieId").applyInPandas(shifts, _SHIFT)
+    return daily.groupBy("movieId").applyInArrow(shifts, _SHIFT)

@@ -224,6 +224,14 @@ def test_shifts_equal_a_search_over_single_ratings(spark):
         assert row.mean_before == pytest.approx(sum(earlier) / len(earlier))
 
 
+def test_a_split_is_found_on_plain_arrays():
+    # Made-up history: two ratings a day, one star lower from the 30th day on.
+    stars = np.where(np.arange(80) < 30, 4.0, 3.0)
+    days = {"n": np.full(80, 2.0), "total": 2 * stars, "within": np.zeros(80), "low": stars, "high": stars}
+    assert rating_shifts.strongest_split(days, 5) == (30, pytest.approx(160))
+    assert rating_shifts.strongest_split({name: values[:30] for name, values in days.items()}, 5) is None
+
+
 def test_raters_of_any_period_from_the_stored_summary(spark, tmp_path):
     draw = random.Random(2)
     days = {day: {draw.randrange(400) for _ in range(draw.randrange(20))} for day in range(-40, 9000, 7)}
