@@ -61,13 +61,16 @@ def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per user and genre: rating rows the user gave to that genre's movies and their mean.
 
     Nearly every ``(userId, movieId)`` is distinct, so reducing ratings per
-    user and movie first would shuffle them without shrinking them; the
-    ratings meet the genre list directly and the aggregate by user and genre
-    shrinks them map-side.
+    user and movie first would shuffle them without shrinking them.  Few
+    ratings of one file share a user and genre either, so they are dealt out by
+    both before they are counted: a task then holds its own groups only, not
+    nearly every row that it has read.
     """
     keyed = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
     return (
         keyed.join(genre_pairs(movies), "movieId")
+        .select("userId", "genre", "rating")
+        .repartition("userId", "genre")
         .groupBy("userId", "genre")
         .agg(F.count(F.lit(1)).alias("num_ratings"), F.avg("rating").alias("avg_rating"))
     )

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from reelhouse.operators import asof, catalogue_index, influence, itemsets, period_raters, rating_shifts, rings, sessions
+from reelhouse.operators import analytics, asof, catalogue_index, influence, itemsets, period_raters, rating_shifts, rings, sessions
 from reelhouse.plans import insight_jobs
 from reelhouse.schemas import MOVIES, RATINGS, TAGS
 from table_checks import assert_same_rows, duck_rows, normalise, rows_of
@@ -106,6 +106,18 @@ def test_visits_deal_out_the_ratings_once(spark):
     assert len(shuffles) <= 5, plan
 
 
+def test_genre_affinity_counts_ratings_after_they_are_dealt_out(spark):
+    movies = spark.createDataFrame([(1, "Made up", "Drama|Comedy", 1990)], MOVIES)
+    ratings = spark.createDataFrame([(1, 1, 4.0, at(0)), (1, 1, 3.0, at(1))], RATINGS)
+    found = analytics.user_genre_affinity(movies, ratings)
+    assert sorted(map(tuple, found.collect())) == [(1, "Comedy", 2, 3.5), (1, "Drama", 2, 3.5)]
+    lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    dealt = [i for i, line in enumerate(lines) if "REPARTITION_BY_COL" in line]
+    counted = [i for i, line in enumerate(lines) if "Aggregate(keys=[userId" in line]
+    # A plan lists a step's input below it; an adaptive plan is listed twice.
+    assert dealt and counted and counted[0] < dealt[0] and counted[-1] < dealt[-1]
+
+
 def test_empty_ratings_give_no_visits_shifts_or_rings(spark):
     none = spark.createDataFrame([], RATINGS)
     assert sessions.user_rating_sessions(none).count() == 0
