catalogue_search: deal search matches out by movie

Symptom: A search for many texts filled a task's memory and spilled to disk, as a few tasks met all movies that hold a common word.
Evidence: With 612,078 tags, one task held 839 MB and most of 8,382,801 scores went through a shuffle. With a copy of 1,836,234 tags, Spark's event log shows 735 MB spilled.
Fix: The index is dealt out by movie, into more tasks as matches grow, so a task finishes its movies' scores and passes on only the best for each text. Texts are written once and go by number while scores are added up.
Effect: at 1 GB of input CPU 3216 -> 1271 s, shuffle 4.32 -> 0.63 GB, spill 3.50 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 370 -> 10 s, peak JVM execution memory of a task 2718 -> 185 MB; at 6 GB of input CPU 12718 -> 5588 s, shuffle 25.05 -> 4.22 GB, spill 23.47 -> 0.00 GB, read 0.83 -> 0.68 GB, longest task 1170 -> 20 s, peak JVM execution memory of a task 3642 -> 303 MB; with hot keys, at 1 GB of input CPU 6077 -> 1335 s, shuffle 7.21 -> 0.74 GB, spill 9.75 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 1144 -> 13 s, peak JVM execution memory of a task 3639 -> 269 MB.

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.session import discard_work_dir, work_dir
+from reelhouse.session import discard_work_dir, materialise, work_dir
 
 _PARTS = 64
+#: How many matches of a searched word and a movie one task adds up.
+_MATCHES_PER_TASK = 500_000
 
 
 def words(text: str) -> Column:
@@ -64,11 +66,23 @@ def search(spark: SparkSession, path: str, search_texts: DataFrame, top: int = 1
 
     ``search_texts`` has one text column.  Case, order and repeats of words
     don't matter.  Movies that share no word with the text never appear.
+    The texts are first written under the shared work folder.
     """
-    asked = search_texts.toDF("search_text").distinct().select("search_text", F.explode(F.array_distinct(words("search_text"))).alias("word"))
+    numbered = search_texts.toDF("search_text").distinct().select(
+        F.monotonically_increasing_id().alias("text_id"), "search_text", F.array_distinct(words("search_text")).alias("words")
+    )
+    texts = materialise(spark, numbered, "search-texts")
+    asked = texts.select("text_id", F.explode("words").alias("word"))
     # At most as many numbers as the index has parts.
     parts = [row[0] for row in asked.select(_part("word")).distinct().collect()]
     found = spark.read.schema("word string, movieId int, weight double, part int").parquet(path).where(F.col("part").isin(parts))
-    scored = asked.join(found, "word").groupBy("search_text", "movieId").agg(F.round(F.sum("weight"), 6).alias("score"))
-    best_first = Window.partitionBy("search_text").orderBy(F.desc("score"), "movieId")
-    return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top).select("search_text", "rank", "movieId", "score")
+
+    # Common words match many movies for many texts.  With the index dealt out by movie, a task
+    # finishes the scores of its movies and passes on only the best of them for each text.
+    askers = asked.groupBy("word").agg(F.count(F.lit(1)).alias("askers"))
+    matches = found.join(askers, "word").agg(F.sum("askers")).first()[0] or 0
+    by_movie = found.select("word", "movieId", "weight").repartition(matches // _MATCHES_PER_TASK + 1, "movieId")
+    scored = by_movie.join(asked, "word").groupBy("text_id", "movieId").agg(F.round(F.sum("weight"), 6).alias("score"))
+    best_first = Window.partitionBy("text_id").orderBy(F.desc("score"), "movieId")
+    best = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
+    return best.join(texts, "text_id").select("search_text", "rank", "movieId", "score")

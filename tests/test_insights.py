@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -281,3 +282,21 @@ def test_search_reads_only_the_parts_of_its_words(spark, tmp_path):
         if file.parent.name != f"part={part}":
             file.write_bytes(b"spoilt")
     assert best("paper")["paper", 1][0] == 3
+
+
+def test_search_finishes_each_movies_scores_in_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalogue_index, "_MATCHES_PER_TASK", 2)
+    movies = [(i, "Paper Kites" if i % 2 else "Kites", None, None) for i in range(1, 13)] + [(1, "Paper Kites", None, None)]
+    path = str(tmp_path / "index")
+    catalogue_index.store_index(spark.createDataFrame(movies, MOVIES), spark.createDataFrame([], TAGS), path)
+    texts = [("paper kites",), ("kites",), ("kites",), (None,)]
+    found = catalogue_index.search(spark, path, spark.createDataFrame(texts, "t string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = [line.split("hashpartitioning")[1] for line in plan.splitlines() if "hashpartitioning" in line]
+    # "kites" matches 12 movies for two texts and "paper" 6 for one: 30 matches, dealt out by movie alone.
+    assert any(re.match(r"\(movieId#\d+, 16\)", keys) for keys in dealt), plan
+    assert not any("movieId" in keys and "text_id" in keys for keys in dealt), plan
+    ranked = defaultdict(list)
+    for row in sorted(found.collect(), key=lambda r: r["rank"]):
+        ranked[row.search_text].append(row.movieId)
+    assert ranked == {"paper kites": [1, 3, 5, 7, 9, 11, 2, 4, 6, 8], "kites": [2, 4, 6, 8, 10, 12, 1, 3, 5, 7]}
